@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.plans import rentals, reports
-from martkit.sources.tables import read_raw
+from martkit.plans import refresh, rentals, reports, students
+from martkit.session import new_work_dir
+from martkit.sources import csv, specs
+from martkit.sources.tables import counts_frame, read_raw
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -103,3 +105,91 @@ def trips_per_weather_band(spark: SparkSession, tables_dir: str, measure: str =
 def daily_demand_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_demand_weather(report_trips(spark, tables_dir),
                                         weather_days(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- learner refresh
+
+def clean_student_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.clean_students(raw(spark, tables_dir, "students_raw"))
+
+
+def report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.student_report(clean_student_rows(spark, tables_dir), raw(spark, tables_dir, "jobs"),
+                                   raw(spark, tables_dir, "courses"))
+
+
+def clean_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_student_rows(spark, tables_dir)
+
+
+def student_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_rows(spark, tables_dir)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.foreign_key_findings(clean_student_rows(spark, tables_dir),
+                                         raw(spark, tables_dir, "jobs"), raw(spark, tables_dir, "courses"))
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.primary_key_findings(
+        clean_student_rows(spark, tables_dir), raw(spark, tables_dir, "courses"),
+        raw(spark, tables_dir, "jobs"), clean_weather(spark, tables_dir))
+
+
+def career_path_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.career_path_summary(report_rows(spark, tables_dir))
+
+
+def job_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.job_category_summary(report_rows(spark, tables_dir))
+
+
+def path_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.path_progress(report_rows(spark, tables_dir))
+
+
+def email_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.email_domain_counts(clean_student_rows(spark, tables_dir))
+
+
+def learners_by_birth_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.learners_by_birth_decade(clean_student_rows(spark, tables_dir))
+
+
+def learner_field_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return students.learner_field_quality(raw(spark, tables_dir, "students_raw"))
+
+
+def export_student_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the wide report as CSV with a header to ``target``; one row with the row count."""
+    target = target or new_work_dir(spark, "student_report_csv")
+    n = csv.write_csv(report_rows(spark, tables_dir), target)
+    return counts_frame(spark, {"report": n}).select("row_count")
+
+
+def load_students_strict(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Typed load of students, courses and student_jobs, or an error and no writes."""
+    target = target or new_work_dir(spark, "students_strict")
+    return refresh.load_strict(spark, clean_student_rows(spark, tables_dir),
+                               raw(spark, tables_dir, "courses"), raw(spark, tables_dir, "jobs"), target)
+
+
+def load_students_with_rejects(spark: SparkSession, tables_dir: str,
+                               target: str | None = None) -> DataFrame:
+    target = target or new_work_dir(spark, "students_with_rejects")
+    return refresh.load_with_rejects(spark, clean_student_rows(spark, tables_dir), target)
+
+
+def audit_and_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stage a learner refresh, audit it and publish it when the gate passes."""
+    root = root or new_work_dir(spark, "learner_mart")
+    version, _ = refresh.stage(spark, raw(spark, tables_dir, "students_raw"),
+                               raw(spark, tables_dir, "courses"), raw(spark, tables_dir, "jobs"), root)
+    return refresh.audit_and_publish(spark, root, version)
+
+
+def refresh_students(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_work_dir(spark, "learner_mart")
+    return refresh.refresh(spark, raw(spark, tables_dir, "students_raw"),
+                           raw(spark, tables_dir, "courses"), raw(spark, tables_dir, "jobs"), root)
