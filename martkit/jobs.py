@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.plans import refresh, rentals, reports, students
+from martkit.operators import profile
+from martkit.plans import fleet, quality, refresh, rentals, reports, students
 from martkit.session import new_work_dir
 from martkit.sources import csv, specs
 from martkit.sources.tables import counts_frame, read_raw
@@ -193,3 +194,110 @@ def refresh_students(spark: SparkSession, tables_dir: str, root: str | None = No
     root = root or new_work_dir(spark, "learner_mart")
     return refresh.refresh(spark, raw(spark, tables_dir, "students_raw"),
                            raw(spark, tables_dir, "courses"), raw(spark, tables_dir, "jobs"), root)
+
+
+# ---------------------------------------------------------------- source quality
+
+def raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: raw(spark, tables_dir, name) for name in specs.RAW_TABLES}
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.null_counts(raw_tables(spark, tables_dir))
+
+
+def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_tables(raw_tables(spark, tables_dir))
+
+
+def duplicate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.duplicate_counts(raw_tables(spark, tables_dir))
+
+
+def describe_trip_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.describe_numeric(raw(spark, tables_dir, "trip_raw"), quality.TRIP_NUMERIC)
+
+
+def user_type_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.user_type_values(raw(spark, tables_dir, "trip_raw"))
+
+
+def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.cohort_sizes(raw(spark, tables_dir, "trip_raw"))
+
+
+def trips_missing_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.trips_missing_user_type(raw(spark, tables_dir, "trip_raw"))
+
+
+def preview_trips(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    return quality.preview_trips(clean_trip_rows(spark, tables_dir), n)
+
+
+def weather_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.weather_missing_days(raw(spark, tables_dir, "weather_raw"),
+                                        report_trips(spark, tables_dir))
+
+
+def station_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.station_name_conflicts(clean_trip_rows(spark, tables_dir))
+
+
+def late_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_delivery_summary(raw(spark, tables_dir, "trip_raw"))
+
+
+def quarantine_bad_trips(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Check every raw ride once, write accepted and quarantined rows partitioned by
+    outcome, and return the quarantined rows with their reason."""
+    target = target or new_work_dir(spark, "trip_checks")
+    checked = quality.checked_trips(raw(spark, tables_dir, "trip_raw"))
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    return spark.read.parquet(target).where(F.col("outcome") == "quarantined").drop("outcome")
+
+
+# ---------------------------------------------------------------- fleet analytics
+
+def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.station_activity(clean_trip_rows(spark, tables_dir))
+
+
+def top_routes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return fleet.top_routes(clean_trip_rows(spark, tables_dir), k)
+
+
+def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.station_daily_net_flow(clean_trip_rows(spark, tables_dir))
+
+
+def bike_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.bike_usage(clean_trip_rows(spark, tables_dir))
+
+
+def bike_rebalancing_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.bike_rebalancing_moves(clean_trip_rows(spark, tables_dir))
+
+
+def long_trips(spark: SparkSession, tables_dir: str, threshold: int = 86400) -> DataFrame:
+    return fleet.long_trips(clean_trip_rows(spark, tables_dir), threshold)
+
+
+def trips_per_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.trips_per_year_month(clean_trip_rows(spark, tables_dir))
+
+
+def hourly_trips_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.hourly_trips_by_user_type(clean_trip_rows(spark, tables_dir))
+
+
+def trips_per_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.trips_per_weekday(clean_trip_rows(spark, tables_dir))
+
+
+def rider_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.rider_age_bands(clean_trip_rows(spark, tables_dir))
+
+
+def duration_by_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.duration_by_precipitation(clean_trip_rows(spark, tables_dir),
+                                           weather_days(spark, tables_dir))
