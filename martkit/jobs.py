@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import profile
-from martkit.plans import fleet, quality, refresh, rentals, reports, students
+from martkit.plans import (estimates, fleet, incremental, mart, models, network, quality, refresh,
+                           rentals, reports, students)
 from martkit.session import new_work_dir
 from martkit.sources import csv, specs
-from martkit.sources.tables import counts_frame, read_raw
+from martkit.sources.tables import counts_frame, read_raw, table_path
+from martkit.streaming import trips as trip_streams
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -301,3 +303,79 @@ def rider_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duration_by_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.duration_by_precipitation(clean_trip_rows(spark, tables_dir),
                                            weather_days(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- whole mart build
+
+def build_rental_mart(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Raw trips and weather to the station, weather, bike and trip tables plus report views."""
+    target = target or new_work_dir(spark, "rental_mart")
+    return mart.build_rental_mart(spark, raw(spark, tables_dir, "trip_raw"),
+                                  raw(spark, tables_dir, "weather_raw"), target)
+
+
+# ---------------------------------------------------------------- estimates and network
+
+def approx_distinct_bikes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_bikes_per_day(clean_trip_rows(spark, tables_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_duration_quantiles(clean_trip_rows(spark, tables_dir))
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_top_routes(clean_trip_rows(spark, tables_dir))
+
+
+def weather_demand_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.weather_demand_correlation(report_trips(spark, tables_dir),
+                                                weather_days(spark, tables_dir))
+
+
+def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.station_pagerank(clean_trip_rows(spark, tables_dir))
+
+
+def station_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.station_components(clean_trip_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streaming and incremental loads
+
+def stream_hourly_demand(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream_hourly_demand")
+    return trip_streams.stream_hourly_demand(spark, table_path(tables_dir, "trip_raw"), work)
+
+
+def stream_station_hourly_flow(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream_station_hourly_flow")
+    return trip_streams.stream_station_hourly_flow(spark, table_path(tables_dir, "trip_raw"), work)
+
+
+def stream_trip_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream_trip_ingest")
+    return trip_streams.stream_trip_ingest(spark, table_path(tables_dir, "trip_raw"), work)
+
+
+def incremental_trip_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    target = target or new_work_dir(spark, "incremental_trips")
+    return incremental.load_new_deliveries(spark, raw(spark, tables_dir, "trip_raw"), target)
+
+
+# ---------------------------------------------------------------- learned models
+
+def predict_missing_user_type(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    model_dir = model_dir or new_work_dir(spark, "rider_type_model")
+    return models.predict_missing_user_type(raw(spark, tables_dir, "trip_raw"), model_dir)
+
+
+def forecast_daily_trips(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    model_dir = model_dir or new_work_dir(spark, "daily_demand_model")
+    return models.forecast_daily_trips(report_trips(spark, tables_dir), weather_days(spark, tables_dir),
+                                       model_dir)
+
+
+def station_usage_clusters(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    model_dir = model_dir or new_work_dir(spark, "dock_usage_model")
+    return models.station_usage_clusters(clean_trip_rows(spark, tables_dir), model_dir)
