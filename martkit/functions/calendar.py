@@ -11,49 +11,31 @@ from pyspark.sql import functions as F
 
 # Delivered timestamp layouts: ISO "yyyy-MM-dd HH:mm:ss", and the US layout
 # "M/d/yyyy HH:mm:ss" with optional zero padding of month and day.
-ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-
-# Full English month names, January first.
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
-               "August", "September", "October", "November", "December"]
-# English weekday names, Monday first (ISO weekday 1 to 7).
-WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-
-
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
-
-
-def _ts_from(c: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    return F.try_make_timestamp_ntz(
-        _group(c, pattern, y), _group(c, pattern, m), _group(c, pattern, d),
-        _group(c, pattern, 4), _group(c, pattern, 5), _group(c, pattern, 6),
-    )
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """Text to a zone-less timestamp from either delivered layout; anything else is null.
 
-    Impossible calendar values (month 13, February 30) are null as well.
+    The layout is checked with one pattern match; the US layout is rewritten to
+    ISO order, and the native cast then rejects impossible values (month 13,
+    February 30, hour 24, second 60).
     """
     c = F.col(c) if isinstance(c, str) else c
     return (
-        F.when(c.rlike(ISO_TIMESTAMP), _ts_from(c, ISO_TIMESTAMP, 1, 2, 3))
-        .when(c.rlike(US_TIMESTAMP), _ts_from(c, US_TIMESTAMP, 3, 1, 2))
+        F.when(c.rlike(ISO_TIMESTAMP), c.try_cast("timestamp_ntz"))
+        .when(c.rlike(US_TIMESTAMP),
+              F.regexp_replace(c, US_TIMESTAMP, "$3-$1-$2 $4").try_cast("timestamp_ntz"))
     )
 
 
 def parse_iso_date(c: Column | str) -> Column:
-    """``yyyy-MM-dd`` text to a date; other text and impossible dates give null."""
+    """``yyyy-MM-dd`` text (spaces trimmed) to a date; other text and impossible dates give null."""
     c = F.col(c) if isinstance(c, str) else c
     t = F.trim(c)
-    return F.when(
-        t.rlike(ISO_DATE),
-        F.try_make_timestamp_ntz(_group(t, ISO_DATE, 1), _group(t, ISO_DATE, 2),
-                                 _group(t, ISO_DATE, 3), F.lit(0), F.lit(0), F.lit(0)),
-    ).cast("date")
+    return F.when(t.rlike(ISO_DATE), t.try_cast("date"))
 
 
 def month_name(c: Column | str, padded: bool = False) -> Column:
