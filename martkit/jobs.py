@@ -379,3 +379,13 @@ def forecast_daily_trips(spark: SparkSession, tables_dir: str, model_dir: str |
 def station_usage_clusters(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     model_dir = model_dir or new_work_dir(spark, "dock_usage_model")
     return models.station_usage_clusters(clean_trip_rows(spark, tables_dir), model_dir)
+
+
+# ---------------------------------------------------------------- further dashboards
+
+def weekly_distinct_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.weekly_distinct_bikes(clean_trip_rows(spark, tables_dir))
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.station_history(clean_trip_rows(spark, tables_dir))

@@ -99,3 +99,19 @@ def _correlation_sql() -> str:
 
 
 WEATHER_DEMAND_CORRELATION_SQL = _correlation_sql()
+
+
+def weekly_distinct_bikes(clean: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct bikes per ISO week, merged from the daily HLL sketches.
+
+    The daily sketches are unioned per week, so the figure is computed from
+    day-level summaries and never rereads or reshuffles the trips by bike.
+    """
+    days = bike_sketches_per_day(clean, lg_config_k)
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    weeks = days.groupBy(week.alias("week_start")).agg(
+        F.sum("trip_count").alias("trip_count"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.hll_union_agg("bikes_sketch").alias("sketch"))
+    return weeks.select("week_start", "trip_count", "active_days",
+                        F.hll_sketch_estimate("sketch").alias("distinct_bikes"))

@@ -7,7 +7,7 @@ aside rows the mart cannot use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import calendar as cal
@@ -213,3 +213,35 @@ SELECT * EXCLUDE (s, e) FROM (
                {rentals.SQL_PARSE_TIMESTAMP.format(c='stop_time')} AS e FROM trip_raw))
 WHERE reason IS NOT NULL
 """
+
+
+def station_history(clean: DataFrame) -> DataFrame:
+    """Every (name, position) variant of each dock with the period it was in use.
+
+    ``valid_from`` is the variant's first trip start, ``valid_to`` the first
+    start of the dock's next variant (null for the current one). The window
+    runs per dock over its variants, a table bounded by the dock network.
+    """
+    roles = rentals.station_roles(clean).where(F.col("start_time").isNotNull())
+    variants = roles.groupBy("id", "name", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("start_time").alias("valid_from"),
+        F.max("start_time").alias("last_seen"))
+    order = Window.partitionBy("id").orderBy("valid_from", "name", "latitude", "longitude")
+    return variants.select(
+        F.col("id").alias("station_id"), "name", "latitude", "longitude", "n_rows", "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"), "last_seen",
+        F.row_number().over(order).alias("version"))
+
+
+STATION_HISTORY_SQL = f"""
+WITH t AS ({rentals.CLEAN_TRIPS_SQL}),
+r AS (SELECT start_station_id AS id, start_station_name AS name, start_station_latitude AS latitude,
+             start_station_longitude AS longitude, start_time FROM t
+      UNION ALL SELECT end_station_id, end_station_name, end_station_latitude, end_station_longitude,
+             start_time FROM t),
+v AS (SELECT id, name, latitude, longitude, count(*) AS n_rows, min(start_time) AS valid_from,
+             max(start_time) AS last_seen FROM r WHERE start_time IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT id AS station_id, name, latitude, longitude, n_rows, valid_from,
+       lead(valid_from) OVER w AS valid_to, last_seen, CAST(row_number() OVER w AS INTEGER) AS version
+FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from, name, latitude, longitude)
+"""

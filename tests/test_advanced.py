@@ -213,3 +213,14 @@ def test_usage_clusters_cover_every_dock(spark, sf_dir):
     docks = jobs.station_activity(spark, sf_dir).count()
     assert c.count() == docks
     assert {r.profile for r in c.select("profile").distinct().collect()} <= {"commuter", "leisure", "balanced"}
+
+
+def test_weekly_bikes_within_bounds(spark, sf_dir):
+    clean = jobs.clean_trip_rows(spark, sf_dir).where(F.col("start_time").isNotNull())
+    week = F.date_trunc("week", "start_time").cast("date")
+    exact = {r.w: (r.n, r.t) for r in clean.groupBy(week.alias("w")).agg(
+        F.count_distinct("bike_id").alias("n"), F.count(F.lit(1)).alias("t")).collect()}
+    got = {r.week_start: (r.distinct_bikes, r.trip_count) for r in jobs.weekly_distinct_bikes(spark, sf_dir).collect()}
+    assert got.keys() == exact.keys()
+    for w, (n, t) in exact.items():
+        assert got[w][1] == t and abs(got[w][0] - n) <= 0.02 * n

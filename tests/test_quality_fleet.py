@@ -33,6 +33,7 @@ CASES = {
     "trips_per_weekday": fleet.TRIPS_PER_WEEKDAY_SQL,
     "rider_age_bands": fleet.RIDER_AGE_BANDS_SQL,
     "duration_by_precipitation": fleet.DURATION_BY_PRECIPITATION_SQL,
+    "station_history": quality.STATION_HISTORY_SQL,
 }
 
 ORDERED = {"preview_trips", "top_routes"}

@@ -154,3 +154,15 @@ def test_failed_audit_keeps_previous_version(spark, sf_dir, scratch):
     audit = refresh.audit_and_publish(spark, root, version).collect()
     assert not any(r.published for r in audit)
     assert publish.published_version(spark, root) == first
+
+
+def test_csv_scan_binds_by_header_name(spark, scratch):
+    import os
+    # Two made-up deliveries with the same columns in different orders and a missing-value token.
+    os.makedirs(f"{scratch}/in", exist_ok=True)
+    with open(f"{scratch}/in/a.csv", "w") as f:
+        f.write("job_id,job_category,avg_salary\n1,Engineering,80000\n")
+    with open(f"{scratch}/in/b.csv", "w") as f:
+        f.write("avg_salary,job_id,job_category\nNA,2,\"Retail, stores\"\n")
+    df = csv.scan_csv(spark, [f"{scratch}/in/a.csv", f"{scratch}/in/b.csv"], specs.JOBS)
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Engineering", 80000), (2, "Retail, stores", None)]
