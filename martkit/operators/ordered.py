@@ -68,7 +68,8 @@ def dense_ids(df: DataFrame, order_by: Sequence[Column], bucket: Column, super_b
 
     ``bucket`` must be a coarse prefix of the order (for example the start
     minute), and ``super_bucket`` a coarser prefix of the bucket (the start
-    day); nulls sort first in both. Rows are counted per bucket, bucket counts
+    day); both are non-null structs whose fields may be null, and nulls sort
+    first. Rows are counted per bucket, bucket counts
     are turned into running offsets (per day, then across days, so no window
     holds more than one calendar's worth of rows), and each row's id is its
     bucket offset plus its row number within the bucket. The fact table is
@@ -93,10 +94,13 @@ def dense_ids(df: DataFrame, order_by: Sequence[Column], bucket: Column, super_b
                 Window.partitionBy(sb).orderBy(F.col(b).asc_nulls_first())
                 .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
-        .join(super_offsets, per_bucket[sb].eqNullSafe(super_offsets[sb]))
-        .select(per_bucket[b].alias("__ob"), (F.col("__soff") + F.col("__boff")).alias("__off"))
+        .join(super_offsets, sb)
+        .select(F.col(b).alias("__ob"), (F.col("__soff") + F.col("__boff")).alias("__off"))
     )
-    joined = keyed.join(offsets, keyed[b].eqNullSafe(offsets["__ob"]))
+    # Buckets are non-null structs (their fields may be null and compare equal),
+    # so a plain equi-join keys on the bucket itself and leaves the fact table
+    # hash-partitioned exactly as the numbering window needs it.
+    joined = keyed.join(offsets, keyed[b] == offsets["__ob"])
     numbered = joined.withColumn(
         id_col,
         (F.col("__off") + F.row_number().over(Window.partitionBy(b).orderBy(*order_by))).cast("long"),
