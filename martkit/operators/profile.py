@@ -69,12 +69,15 @@ def numeric_columns(df: DataFrame) -> list[str]:
                                        T.ShortType, T.DecimalType))]
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True,
+                     accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per numeric column.
 
     Quartiles interpolate linearly between order statistics at p*(n-1). The
     exact ``percentile`` keeps a count per distinct value, merged across tasks,
-    so its memory follows the number of distinct values, not of rows.
+    so its memory follows the number of distinct values, not of rows; with
+    ``exact=False`` quartiles come from ``percentile_approx`` (rank error at
+    most n / ``accuracy``, fixed memory) for columns with very many distinct values.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     aggs = []
@@ -82,7 +85,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
                  F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"max{i}")]
+                 (F.percentile(x, [0.25, 0.5, 0.75]) if exact
+                  else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)).alias(f"q{i}"),
+                 F.max(x).alias(f"max{i}")]
     one = df.agg(*aggs)
     return one.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),

@@ -224,3 +224,43 @@ def test_weekly_bikes_within_bounds(spark, sf_dir):
     assert got.keys() == exact.keys()
     for w, (n, t) in exact.items():
         assert got[w][1] == t and abs(got[w][0] - n) <= 0.02 * n
+
+
+def test_mart_from_csv_deliveries_by_header(spark, small_dir, scratch):
+    import csv as pycsv
+    raw = jobs.raw(spark, small_dir, "trip_raw").toPandas()
+    weather = jobs.raw(spark, small_dir, "weather_raw").toPandas()
+    title = {c: " ".join(w.capitalize() for w in c.split("_")).replace(" Id", " ID") for c in raw.columns}
+    half = len(raw) // 2
+    paths = []
+    for i, part in enumerate([raw.iloc[:half], raw.iloc[half:]]):
+        cols = list(raw.columns) if i == 0 else list(reversed(raw.columns))
+        out = part[cols].rename(columns=title)
+        path = f"{scratch}/rides_{i}.csv"
+        out.to_csv(path, index=False, quoting=pycsv.QUOTE_MINIMAL)
+        paths.append(path)
+    wpath = f"{scratch}/weather.csv"
+    weather.rename(columns=str.upper).to_csv(wpath, index=False)
+    got = {r.table_name: r.row_count for r in
+           mart.build_rental_mart_from_csv(spark, paths, [wpath], f"{scratch}/mart").collect()}
+    want = {r.table_name: r.row_count for r in jobs.build_rental_mart(spark, small_dir, f"{scratch}/ref").collect()}
+    assert got == want
+    a = spark.read.parquet(f"{scratch}/mart/trip")
+    b = spark.read.parquet(f"{scratch}/ref/trip")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_incremental_load_recovers_from_unlogged_write(spark, sf_dir, scratch):
+    raw = jobs.raw(spark, sf_dir, "trip_raw")
+    files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
+    target = f"{scratch}/inc"
+    incremental.load_new_deliveries(spark, raw.where(F.col("source_file").isin(files[:3])), target)
+    # A run that stopped after writing a delivery's rows but before logging it.
+    from martkit.plans import rentals
+    orphan = rentals.clean_trips(raw.where(F.col("source_file") == files[3]))
+    (orphan.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(f"{target}/trip"))
+    incremental.load_new_deliveries(spark, raw, target)
+    table = spark.read.parquet(f"{target}/trip")
+    clean = jobs.clean_trip_rows(spark, sf_dir)
+    assert Counter(rows_of_spark(table.select(*clean.columns))) == Counter(rows_of_spark(clean))

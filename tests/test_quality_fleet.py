@@ -63,3 +63,12 @@ def test_quarantine_splits_input(spark, sf_dir, scratch):
     accepted = spark.read.parquet(scratch).where("outcome = 'accepted'").count()
     raw = jobs.raw(spark, sf_dir, "trip_raw").count()
     assert accepted + bad.count() == raw
+
+
+def test_approximate_quartiles_are_close(spark, sf_dir):
+    raw = jobs.raw(spark, sf_dir, "trip_raw")
+    exact = {r.column_name: r for r in profile.describe_numeric(raw, ["trip_duration"]).collect()}
+    approx = {r.column_name: r for r in profile.describe_numeric(raw, ["trip_duration"], exact=False).collect()}
+    e, a = exact["trip_duration"], approx["trip_duration"]
+    assert (e.n, e.min, e.max) == (a.n, a.min, a.max)
+    assert abs(a.median - e.median) <= 0.05 * e.median
