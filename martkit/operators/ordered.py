@@ -62,24 +62,34 @@ def equal_count_bands(df: DataFrame, n: int, order_by: Sequence[Column], band_co
     return df.withColumn(band_col, F.ntile(n).over(Window.orderBy(*order_by)))
 
 
-def dense_ids(df: DataFrame, order_by: Sequence[Column], bucket: Column, super_bucket: Column,
+# Copies of one row are expanded into ids at most this many at a time per task.
+ID_CHUNK = 1 << 16
+
+
+def dense_ids(df: DataFrame, order_by: Sequence[str], bucket: Column, super_bucket: Column,
               id_col: str = "id") -> DataFrame:
     """Number rows 1..N without gaps in ``order_by`` order, without a global sort.
 
-    ``bucket`` must be a coarse prefix of the order (for example the start
-    minute), and ``super_bucket`` a coarser prefix of the bucket (the start
-    day); both are non-null structs whose fields may be null, and nulls sort
-    first. Rows are counted per bucket, bucket counts
-    are turned into running offsets (per day, then across days, so no window
-    holds more than one calendar's worth of rows), and each row's id is its
-    bucket offset plus its row number within the bucket. The fact table is
-    shuffled once, on the bucket, for both the offset join and the numbering.
-    Rows equal in every order column are interchangeable, so the result does
-    not depend on partitioning.
+    Identical rows are interchangeable, so they are first collapsed to one row
+    with a copy count by a map-side partial aggregate: a group of copies never
+    reaches a sort or window whole. The distinct rows are then numbered inside
+    buckets: ``bucket`` must be a fine prefix of the order (for example the
+    start second) and ``super_bucket`` a coarser prefix of it (the start day);
+    both are non-null structs whose fields may be null, and nulls sort first.
+    Copy counts per bucket become running offsets, per super bucket and then
+    across super buckets, so no window holds more than one super bucket's
+    buckets. Each distinct row gets the id range after its bucket offset and
+    the copies before it in the bucket; ranges longer than ``ID_CHUNK`` are cut
+    into chunks that are spread over tasks before they are expanded. Columns
+    not in ``order_by`` are appended to the order, so ties are broken the same
+    way under any partitioning.
     """
-    b, sb = "__bucket", "__super"
-    keyed = df.withColumns({b: bucket, sb: super_bucket})
-    per_bucket = keyed.groupBy(sb, b).agg(F.count(F.lit(1)).alias("__n"))
+    b, sb, c = "__bucket", "__super", "__copies"
+    cols = list(df.columns)
+    order = list(order_by) + [x for x in cols if x not in order_by]
+    groups = (df.withColumns({b: bucket, sb: super_bucket})
+              .groupBy(sb, b, *cols).agg(F.count(F.lit(1)).alias(c)))
+    per_bucket = groups.groupBy(sb, b).agg(F.sum(c).alias("__n"))
     per_super = per_bucket.groupBy(sb).agg(F.sum("__n").alias("__sn"))
     super_offsets = per_super.withColumn(
         "__soff",
@@ -98,11 +108,21 @@ def dense_ids(df: DataFrame, order_by: Sequence[Column], bucket: Column, super_b
         .select(F.col(b).alias("__ob"), (F.col("__soff") + F.col("__boff")).alias("__off"))
     )
     # Buckets are non-null structs (their fields may be null and compare equal),
-    # so a plain equi-join keys on the bucket itself and leaves the fact table
+    # so a plain equi-join keys on the bucket itself and leaves the rows
     # hash-partitioned exactly as the numbering window needs it.
-    joined = keyed.join(offsets, keyed[b] == offsets["__ob"])
-    numbered = joined.withColumn(
-        id_col,
-        (F.col("__off") + F.row_number().over(Window.partitionBy(b).orderBy(*order_by))).cast("long"),
-    )
-    return numbered.drop(b, sb, "__ob", "__off")
+    joined = groups.join(offsets, groups[b] == offsets["__ob"])
+    before = (Window.partitionBy(b).orderBy(*[F.col(x).asc_nulls_first() for x in order])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranged = joined.withColumn(
+        "__first", F.col("__off") + F.coalesce(F.sum(c).over(before), F.lit(0)) + 1)
+    small = ranged.where(F.col(c) <= ID_CHUNK).select(
+        *cols, F.explode(F.sequence(F.col("__first"), F.col("__first") + F.col(c) - 1)).alias(id_col))
+    chunks = (ranged.where(F.col(c) > ID_CHUNK)
+              .withColumn("__k", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                      F.floor((F.col(c) - 1) / ID_CHUNK).cast("long"))))
+              .withColumn("__start", F.col("__first") + F.col("__k") * ID_CHUNK)
+              .withColumn("__len", F.least(F.lit(ID_CHUNK).cast("long"), F.col(c) - F.col("__k") * ID_CHUNK))
+              .repartition("__start"))
+    large = chunks.select(
+        *cols, F.explode(F.sequence(F.col("__start"), F.col("__start") + F.col("__len") - 1)).alias(id_col))
+    return small.unionByName(large)

@@ -115,8 +115,10 @@ FACT_ORDER = ["start_time", "stop_time", "start_station_id", "end_station_id", "
 def fact_trip(trips: DataFrame) -> DataFrame:
     """Trip fact table with a dense id in time order.
 
-    The id is computed by ``dense_ids`` bucketed on the start minute (the stop
-    minute for rides without a start time), so no single task sorts the table.
+    The id is computed by ``dense_ids`` bucketed on the start second (the stop
+    second for rides without a start time, the docks for rides without
+    either), with day-level offsets, so no single task sorts the table and
+    repeated rides are numbered from their copy counts.
     """
     facts = trips.select(
         "start_station_id", "end_station_id", "start_time", "stop_time", "bike_id",
@@ -124,12 +126,14 @@ def fact_trip(trips: DataFrame) -> DataFrame:
         "user_type", "gender", "birth_year",
     )
     start, stop = F.col("start_time"), F.col("stop_time")
-    bucket = F.struct(F.date_trunc("minute", start).alias("start_minute"),
-                      F.when(start.isNull(), F.date_trunc("minute", stop)).alias("stop_minute"))
+    no_times = start.isNull() & stop.isNull()
+    bucket = F.struct(start.alias("start"), F.when(start.isNull(), stop).alias("stop"),
+                      F.when(no_times, F.col("start_station_id")).alias("from"),
+                      F.when(no_times, F.col("end_station_id")).alias("to"))
     super_bucket = F.struct(F.to_date(start).alias("start_day"),
-                            F.when(start.isNull(), F.to_date(stop)).alias("stop_day"))
-    ids = ordered.dense_ids(facts, [F.col(c).asc_nulls_first() for c in FACT_ORDER],
-                            bucket=bucket, super_bucket=super_bucket)
+                            F.when(start.isNull(), F.to_date(stop)).alias("stop_day"),
+                            F.when(no_times, F.col("start_station_id")).alias("from"))
+    ids = ordered.dense_ids(facts, FACT_ORDER, bucket=bucket, super_bucket=super_bucket)
     return ids.select("id", "start_station_id", "end_station_id", "start_time", "stop_time",
                       "bike_id", "duration", "user_type", "gender", "birth_year")
 

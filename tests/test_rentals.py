@@ -109,3 +109,15 @@ def test_fact_ids_dense_under_any_partitioning(spark):
         got = [(r.id, r.bike_id, r.start_time) for r in rentals.fact_trip(clean).orderBy("id").collect()]
         assert [g[0] for g in got] == [1, 2, 3, 4, 5]
         assert got[0][2] is None and got[1][1] == 8 and got[4][1] == 9
+
+
+def test_dense_ids_expand_large_copy_groups(spark, monkeypatch):
+    # A group of copies larger than one expansion chunk is cut and spread before expanding.
+    monkeypatch.setattr(ordered, "ID_CHUNK", 4)
+    rows = [(1, "a")] * 11 + [(2, "b")] * 3 + [(None, "c")] * 2
+    df = spark.createDataFrame(rows, "k bigint, v string").repartition(3)
+    out = ordered.dense_ids(df, ["k", "v"], bucket=F.struct(F.col("k").alias("k")),
+                            super_bucket=F.struct(F.lit(0).alias("z")))
+    got = sorted((r.id, r.k, r.v) for r in out.collect())
+    assert [g[0] for g in got] == list(range(1, 17))
+    assert [g[1] for g in got[:2]] == [None, None] and {g[1] for g in got[2:13]} == {1}
