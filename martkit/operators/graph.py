@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.session import reliable_checkpoint
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df``; it is cached first so the checkpoint write does not recompute it."""
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return reliable_checkpoint(df)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,

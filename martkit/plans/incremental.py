@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.plans import rentals
+from martkit.session import reliable_checkpoint
 
 LOG_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
                            T.StructField("row_count", T.LongType())])
@@ -34,7 +35,7 @@ def load_new_deliveries(spark: SparkSession, trip_raw: DataFrame, target: str) -
     log_path, table_path = f"{target}/_loaded", f"{target}/trip"
     deliveries = trip_raw.select("source_file").where(F.col("source_file").isNotNull()).distinct()
     new = deliveries.join(_loaded(spark, log_path).select("source_file"), "source_file", "left_anti")
-    new = new.checkpoint(eager=True)
+    new = reliable_checkpoint(new)
     if new.limit(1).count() == 0:
         return _loaded(spark, log_path)
     rows = rentals.clean_trips(trip_raw.join(new, "source_file", "left_semi"))
