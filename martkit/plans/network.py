@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators import graph
+from martkit.plans import rentals
 
 
 def dock_nodes(clean: DataFrame) -> DataFrame:
@@ -38,3 +39,15 @@ def station_components(clean: DataFrame) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("station_id"), F.col("component").alias("component_id"), "component_size")
+
+
+# Reference SQL (DuckDB): components by recursive reachability over undirected dock links.
+STATION_COMPONENTS_SQL = f"""
+WITH RECURSIVE t AS ({rentals.CLEAN_TRIPS_SQL}),
+e AS (SELECT start_station_id AS a, end_station_id AS b FROM t WHERE start_station_id <> end_station_id
+      UNION SELECT end_station_id, start_station_id FROM t WHERE start_station_id <> end_station_id),
+nodes AS (SELECT start_station_id AS n FROM t UNION SELECT end_station_id FROM t),
+reach(n, m) AS (SELECT n, n FROM nodes UNION SELECT reach.n, e.b FROM reach JOIN e ON reach.m = e.a),
+comp AS (SELECT n, min(m) AS component_id FROM reach GROUP BY n)
+SELECT n AS station_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp
+"""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit import jobs
-from martkit.plans import estimates, incremental, mart, models, reports
+from martkit.plans import estimates, incremental, mart, models, network, reports
 from martkit.streaming import trips as trip_streams
 from tests.oracle import assert_same_rows, rows_of_spark
 
@@ -22,6 +22,7 @@ CASES = {
     "stream_station_hourly_flow": trip_streams.STREAM_STATION_HOURLY_FLOW_SQL,
     "stream_trip_ingest": trip_streams.STREAM_TRIP_INGEST_SQL,
     "incremental_trip_load": incremental.INCREMENTAL_TRIP_LOAD_SQL,
+    "station_components": network.STATION_COMPONENTS_SQL,
 }
 
 
