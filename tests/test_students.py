@@ -24,6 +24,9 @@ CASES = {
     "email_domain_counts": students.EMAIL_DOMAIN_COUNTS_SQL,
     "learners_by_birth_decade": students.LEARNERS_BY_BIRTH_DECADE_SQL,
     "learner_field_quality": students.LEARNER_FIELD_QUALITY_SQL,
+    "export_student_report": refresh.EXPORT_STUDENT_REPORT_SQL,
+    "load_students_with_rejects": refresh.LOAD_STUDENTS_WITH_REJECTS_SQL,
+    "refresh_students": refresh.REFRESH_STUDENTS_SQL,
 }
 
 
