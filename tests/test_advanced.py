@@ -265,3 +265,28 @@ def test_incremental_load_recovers_from_unlogged_write(spark, sf_dir, scratch):
     table = spark.read.parquet(f"{target}/trip")
     clean = jobs.clean_trip_rows(spark, sf_dir)
     assert Counter(rows_of_spark(table.select(*clean.columns))) == Counter(rows_of_spark(clean))
+
+
+def test_stream_restart_after_failed_batch(spark, sf_dir, scratch):
+    root = Path(scratch)
+    staging, landing = root / "staging", root / "landing"
+    _split_landing(spark, sf_dir, staging)
+    landing.mkdir()
+    _deliver(staging / "part1", landing, "a")
+    _deliver(staging / "part2", landing, "b")
+    work = str(root / "work")
+    calls = {"n": 0}
+
+    def failing(batch):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up failure in the second micro-batch")
+        return trip_streams.hourly_partials(batch)
+
+    stream = trip_streams.trip_stream(spark, str(landing), max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        trip_streams.run_partials(stream, failing, work)
+    stream = trip_streams.trip_stream(spark, str(landing), max_files_per_trigger=1)
+    trip_streams.run_partials(stream, trip_streams.hourly_partials, work)
+    got = trip_streams.hourly_demand(spark, work)
+    assert_same_rows(got, sf_dir, trip_streams.STREAM_HOURLY_DEMAND_SQL)
