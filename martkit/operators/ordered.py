@@ -57,11 +57,32 @@ def equal_count_bands(df: DataFrame, n: int, order_by: Sequence[Column], band_co
 
     With N rows the first N mod n bands hold floor(N/n)+1 rows, the rest
     floor(N/n). The band is a global ranking, so it runs in one task: use it on
-    tables of calendar size (one row per day), never on a fact table.
+    tables of calendar size (one row per day); ``equal_count_bands_by_position``
+    is the distributed form for large tables.
     """
     return df.withColumn(band_col, F.ntile(n).over(Window.orderBy(*order_by)))
 
 
+def band_of_position(pos: Column, total: Column, n: int) -> Column:
+    """The band (1..n) of 1-based position ``pos`` among ``total`` rows, with the
+    first ``total mod n`` bands one row larger, as ``ntile`` assigns them."""
+    q = F.floor(total / n)
+    r = total - q * n
+    big = r * (q + 1)
+    return F.when(pos <= big, F.ceil(pos / (q + 1))).otherwise(r + F.ceil((pos - big) / q)).cast("int")
+
+
+def equal_count_bands_by_position(df: DataFrame, n: int, order_by: Sequence[str], bucket: Column,
+                                  super_bucket: Column, band_col: str) -> DataFrame:
+    """``equal_count_bands`` for large tables: bands from the dense positions of
+    ``dense_ids`` and the row count, with no global window."""
+    numbered = dense_ids(df, order_by, bucket, super_bucket, "__pos")
+    total = numbered.agg(F.count(F.lit(1)).alias("__total")).withColumn("__one", F.lit(1))
+    joined = numbered.withColumn("__one", F.lit(1)).join(total, "__one")
+    return joined.withColumn(band_col, band_of_position(F.col("__pos"), F.col("__total"), n)).drop(
+        "__one", "__total", "__pos")
+
+
 # Copies of one row are expanded into ids at most this many at a time per task.
 ID_CHUNK = 1 << 16
 

@@ -75,3 +75,15 @@ def test_dedupe_is_idempotent(spark, sf_dir):
 
 def test_one_report_row_per_clean_learner(spark, sf_dir):
     assert jobs.student_report(spark, sf_dir).count() == jobs.clean_students(spark, sf_dir).count()
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 20), min_size=1, max_size=60), st.integers(1, 7))
+def test_bands_by_position_match_ntile(spark, values, n):
+    rows = [(i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "i bigint, v bigint").repartition(3)
+    want = {r.i: r.b for r in ordered.equal_count_bands(df, n, [F.col("v"), F.col("i")], "b").collect()}
+    got = {r.i: r.b for r in ordered.equal_count_bands_by_position(
+        df, n, ["v", "i"], bucket=F.struct(F.col("v").alias("v")),
+        super_bucket=F.struct(F.floor(F.col("v") / 5).alias("g")), band_col="b").collect()}
+    assert got == want
