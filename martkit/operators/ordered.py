@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.operators import dedupe
+
 
 def interpolate_linear(df: DataFrame, cols: Sequence[str], order_by: str,
                        partition_by: Sequence[str] = ()) -> DataFrame:
@@ -83,10 +85,6 @@ def equal_count_bands_by_position(df: DataFrame, n: int, order_by: Sequence[str]
         "__one", "__total", "__pos")
 
 
-# Copies of one row are expanded into ids at most this many at a time per task.
-ID_CHUNK = 1 << 16
-
-
 def dense_ids(df: DataFrame, order_by: Sequence[str], bucket: Column, super_bucket: Column,
               id_col: str = "id") -> DataFrame:
     """Number rows 1..N without gaps in ``order_by`` order, without a global sort.
@@ -100,8 +98,8 @@ def dense_ids(df: DataFrame, order_by: Sequence[str], bucket: Column, super_buck
     Copy counts per bucket become running offsets, per super bucket and then
     across super buckets, so no window holds more than one super bucket's
     buckets. Each distinct row gets the id range after its bucket offset and
-    the copies before it in the bucket; ranges longer than ``ID_CHUNK`` are cut
-    into chunks that are spread over tasks before they are expanded. Columns
+    the copies before it in the bucket; long ranges are expanded in chunks
+    spread over tasks (``dedupe.expand_counts``). Columns
     not in ``order_by`` are appended to the order, so ties are broken the same
     way under any partitioning.
     """
@@ -136,14 +134,5 @@ def dense_ids(df: DataFrame, order_by: Sequence[str], bucket: Column, super_buck
               .rowsBetween(Window.unboundedPreceding, -1))
     ranged = joined.withColumn(
         "__first", F.col("__off") + F.coalesce(F.sum(c).over(before), F.lit(0)) + 1)
-    small = ranged.where(F.col(c) <= ID_CHUNK).select(
-        *cols, F.explode(F.sequence(F.col("__first"), F.col("__first") + F.col(c) - 1)).alias(id_col))
-    chunks = (ranged.where(F.col(c) > ID_CHUNK)
-              .withColumn("__k", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                      F.floor((F.col(c) - 1) / ID_CHUNK).cast("long"))))
-              .withColumn("__start", F.col("__first") + F.col("__k") * ID_CHUNK)
-              .withColumn("__len", F.least(F.lit(ID_CHUNK).cast("long"), F.col(c) - F.col("__k") * ID_CHUNK))
-              .repartition("__start"))
-    large = chunks.select(
-        *cols, F.explode(F.sequence(F.col("__start"), F.col("__start") + F.col("__len") - 1)).alias(id_col))
-    return small.unionByName(large)
+    expanded = dedupe.expand_counts(ranged.select(*cols, "__first", c), c, "__i")
+    return expanded.select(*cols, (F.col("__first") + F.col("__i")).alias(id_col))

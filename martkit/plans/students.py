@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import calendar as cal
 from martkit.functions import numbers, text
-from martkit.operators import integrity
+from martkit.operators import dedupe, integrity
 from martkit.plans.rentals import CLEAN_WEATHER_SQL
 
 CLEAN_COLUMNS = ["uuid", "first_name", "last_name", "dob", "sex", "mailing_address", "email",
@@ -94,18 +94,30 @@ def split_by_key(students: DataFrame) -> tuple[DataFrame, DataFrame]:
     Accepted plus rejected rows equal the input rows as a multiset: the
     rejects are the input minus one copy of each accepted row.
 
-    The accepted row is the least of the uuid's distinct rows, chosen by a
-    ``min`` over a struct, which aggregates partially before the shuffle, so a
-    uuid holding a large share of rows never lands whole in one task. Rows of a
-    null uuid are rejected as ``null_key``, other extra rows as ``duplicate_key``.
+    Identical rows are first collapsed to one row with a copy count, and the
+    accepted row is the least of the uuid's distinct rows, chosen by a ``min``
+    over a struct; both aggregate partially before the shuffle, so a uuid or a
+    group of copies holding a large share of rows never lands whole in one
+    task, and extra copies are generated in spread chunks. Rows of a null uuid
+    are rejected as ``null_key``, other extra rows as ``duplicate_key``.
     """
-    rows = students.select(*CLEAN_COLUMNS)
+    groups = students.select(*CLEAN_COLUMNS).groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
     packed = F.struct(*[F.col(c) for c in CLEAN_COLUMNS[1:]])
-    accepted = (rows.where(F.col("uuid").isNotNull())
-                .groupBy("uuid").agg(F.min(packed).alias("__row"))
-                .select("uuid", *[F.col("__row")[c].alias(c) for c in CLEAN_COLUMNS[1:]]))
-    rejected = rows.exceptAll(accepted).withColumn(
-        "reason", F.when(F.col("uuid").isNull(), "null_key").otherwise("duplicate_key"))
+    chosen = (groups.where(F.col("uuid").isNotNull())
+              .groupBy("uuid").agg(F.min(packed).alias("__row"))
+              .select("uuid", *[F.col("__row")[c].alias(c) for c in CLEAN_COLUMNS[1:]]))
+    accepted = chosen.select(*CLEAN_COLUMNS)
+    # Null-safe match of each group with the accepted row of its uuid.
+    hits = chosen.select(*[F.col(c).alias(f"__a_{c}") for c in CLEAN_COLUMNS], F.lit(1).alias("__hit"))
+    cond = None
+    for c in CLEAN_COLUMNS:
+        m = F.col(c).eqNullSafe(F.col(f"__a_{c}"))
+        cond = m if cond is None else cond & m
+    tagged = groups.join(hits, cond, "left").select(
+        *CLEAN_COLUMNS, (F.col("__copies") - F.coalesce(F.col("__hit"), F.lit(0))).alias("__extra"))
+    rejected = dedupe.expand_counts(tagged.where(F.col("__extra") > 0), "__extra", "__i").select(
+        *CLEAN_COLUMNS,
+        F.when(F.col("uuid").isNull(), "null_key").otherwise("duplicate_key").alias("reason"))
     return accepted, rejected
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit import jobs
-from martkit.operators import ordered
+from martkit.operators import dedupe, ordered
 from martkit.plans import rentals, reports
 from tests.oracle import assert_same_rows
 
@@ -113,7 +113,7 @@ def test_fact_ids_dense_under_any_partitioning(spark):
 
 def test_dense_ids_expand_large_copy_groups(spark, monkeypatch):
     # A group of copies larger than one expansion chunk is cut and spread before expanding.
-    monkeypatch.setattr(ordered, "ID_CHUNK", 4)
+    monkeypatch.setattr(dedupe, "EXPAND_CHUNK", 4)
     rows = [(1, "a")] * 11 + [(2, "b")] * 3 + [(None, "c")] * 2
     df = spark.createDataFrame(rows, "k bigint, v string").repartition(3)
     out = ordered.dense_ids(df, ["k", "v"], bucket=F.struct(F.col("k").alias("k")),

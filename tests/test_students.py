@@ -169,3 +169,18 @@ def test_csv_scan_binds_by_header_name(spark, scratch):
         f.write("avg_salary,job_id,job_category\nNA,2,\"Retail, stores\"\n")
     df = csv.scan_csv(spark, [f"{scratch}/in/a.csv", f"{scratch}/in/b.csv"], specs.JOBS)
     assert sorted(tuple(r) for r in df.collect()) == [(1, "Engineering", 80000), (2, "Retail, stores", None)]
+
+
+def test_rejects_with_many_copies(spark, scratch, monkeypatch):
+    from martkit.operators import dedupe
+    monkeypatch.setattr(dedupe, "EXPAND_CHUNK", 3)
+    # Ten identical made-up rows of one learner, plus one other row of the same id.
+    rows = [LEARNERS[0]] * 10 + [(1, "Jon Doe", None, "M", None, "1", "5", "2", "1")]
+    clean = students.clean_students(_raw(spark, rows)).unionByName(
+        students.clean_students(_raw(spark, [LEARNERS[0]])))
+    summary = {r.uuid: (r.n_rows, r.n_accepted, r.n_rejected)
+               for r in refresh.load_with_rejects(spark, clean, scratch).collect()}
+    assert summary == {1: (3, 1, 2)}
+    many = spark.createDataFrame([(1, "a")] * 10, "uuid bigint, first_name string")
+    expanded = dedupe.expand_counts(many.groupBy("uuid", "first_name").count(), "count", "i")
+    assert sorted(r.i for r in expanded.collect()) == list(range(10))
