@@ -74,6 +74,7 @@ def _trips(spark, rows):
 
 
 def test_station_keeps_first_start_name_and_skips_untyped(spark):
+    # Made-up rides: dock 1 is named A as an end and B as a later start.
     raw = _trips(spark, [
         (60, "2016-01-02 10:00:00", "2016-01-02 10:01:00", 2, "X", 1.0, 1.0, 1, "A", 0.0, 0.0, 7,
          "Subscriber", None, 1, "rides_201601.csv"),
