@@ -22,10 +22,6 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(specs.RAW_TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, cast to the declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
