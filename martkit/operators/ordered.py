@@ -127,10 +127,11 @@ def dense_ids(df: DataFrame, order_by: Sequence[str], bucket: Column, super_buck
         .select(F.col(b).alias("__ob"), (F.col("__soff") + F.col("__boff")).alias("__off"))
     )
     # Buckets are non-null structs (their fields may be null and compare equal),
-    # so a plain equi-join keys on the bucket itself. The merge join keeps the
-    # rows hash-partitioned on the bucket, exactly as the numbering window
-    # needs, so the trips are exchanged once for both.
-    joined = groups.join(offsets.hint("merge"), groups[b] == offsets["__ob"])
+    # so a plain equi-join keys on the bucket itself. A shuffled hash join
+    # (hashing the per-bucket offsets, streaming the rows) keeps the rows
+    # hash-partitioned on the bucket, exactly as the numbering window needs, so
+    # the trips are exchanged once for both and sorted only by the window.
+    joined = groups.join(offsets.hint("shuffle_hash"), groups[b] == offsets["__ob"])
     before = (Window.partitionBy(b).orderBy(*[F.col(x).asc_nulls_first() for x in order])
               .rowsBetween(Window.unboundedPreceding, -1))
     ranged = joined.withColumn(

@@ -32,7 +32,7 @@ def test_fact_ids_exchange_trips_once_on_bucket(spark, sf_dir):
     on_bucket = [x for x in lines if "Exchange hashpartitioning(__bucket" in x]
     assert len(on_bucket) == 1
     assert not [x for x in lines if "BroadcastExchange" in x and "start_station_id" in x]
-    assert "SortMergeJoin [__bucket" in plan
+    assert "ShuffledHashJoin [__bucket" in plan
 
 
 def test_learner_lookups_are_left_joined(spark, sf_dir):
