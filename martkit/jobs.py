@@ -389,3 +389,7 @@ def weekly_distinct_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.station_history(clean_trip_rows(spark, tables_dir))
+
+
+def dock_imbalance_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+    return fleet.dock_imbalance_alerts(clean_trip_rows(spark, tables_dir), threshold)

@@ -30,6 +30,37 @@ def station_activity(clean: DataFrame) -> DataFrame:
     return agg.withColumn("net", F.col("arrivals") - F.col("departures"))
 
 
+def station_hourly_counts(clean: DataFrame) -> DataFrame:
+    """Departures at the start dock in the hour of start_time and arrivals at the
+    end dock in the hour of stop_time; a side with no parsable time is skipped."""
+    ends = clean.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"),
+                 cal.hour_start("start_time").alias("hour_start"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"),
+                 cal.hour_start("stop_time").alias("hour_start"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    ))).where(F.col("hour_start").isNotNull())
+    return ends.groupBy("station_id", "hour_start").agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+
+
+def dock_imbalance_alerts(clean: DataFrame, threshold: int = 5) -> DataFrame:
+    """Hours in which a dock's running net flow since midnight reaches ``threshold``
+    bikes lost (``emptying``) or gained (``filling``).
+
+    The running sum is a window per (dock, day) over at most 24 hourly rows.
+    """
+    hourly = station_hourly_counts(clean).withColumn(
+        "net", F.col("arrivals") - F.col("departures"))
+    day = Window.partitionBy("station_id", F.to_date("hour_start")).orderBy("hour_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = hourly.withColumn("running_net", F.sum("net").over(day))
+    alert = (F.when(F.col("running_net") <= -threshold, "emptying")
+             .when(F.col("running_net") >= threshold, "filling"))
+    return running.withColumn("alert", alert).where(F.col("alert").isNotNull())
+
+
 def top_routes(clean: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` busiest ordered dock pairs with their exact median duration.
 
@@ -210,6 +241,18 @@ FROM (SELECT *, lag(end_station_id) OVER w AS pe, lag(stop_time) OVER w AS ps,
 WHERE rn > 1 AND start_station_id <> pe
 """
 
+DOCK_IMBALANCE_ALERTS_SQL = _T + """
+, e AS (SELECT start_station_id AS station_id, date_trunc('hour', start_time) AS hour_start, 1 AS dep, 0 AS arr
+        FROM t WHERE start_time IS NOT NULL
+        UNION ALL SELECT end_station_id, date_trunc('hour', stop_time), 0, 1 FROM t WHERE stop_time IS NOT NULL),
+h AS (SELECT station_id, hour_start, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+             CAST(sum(arr) - sum(dep) AS BIGINT) AS net FROM e GROUP BY 1, 2),
+r AS (SELECT *, CAST(sum(net) OVER (PARTITION BY station_id, CAST(hour_start AS DATE) ORDER BY hour_start
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_net FROM h)
+SELECT *, CASE WHEN running_net <= -5 THEN 'emptying' ELSE 'filling' END AS alert FROM r
+WHERE running_net <= -5 OR running_net >= 5
+"""
+
 LONG_TRIPS_SQL = _T + """
 SELECT bike_id, start_time, stop_time, start_station_id, end_station_id, trip_duration, user_type,
        trip_duration / 3600 AS hours FROM t WHERE trip_duration > 86400

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import calendar as cal
-from martkit.plans import rentals
+from martkit.plans import fleet, rentals
 from martkit.sources import specs
 
 
@@ -47,17 +47,7 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
 
 
 def station_hourly_partials(batch: DataFrame) -> DataFrame:
-    clean = rentals.clean_trips(batch)
-    ends = clean.select(F.inline(F.array(
-        F.struct(F.col("start_station_id").alias("station_id"),
-                 cal.hour_start("start_time").alias("hour_start"),
-                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
-        F.struct(F.col("end_station_id").alias("station_id"),
-                 cal.hour_start("stop_time").alias("hour_start"),
-                 F.lit(0).alias("dep"), F.lit(1).alias("arr")),
-    ))).where(F.col("hour_start").isNotNull())
-    return ends.groupBy("station_id", "hour_start").agg(
-        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+    return fleet.station_hourly_counts(rentals.clean_trips(batch))
 
 
 def run_partials(stream: DataFrame, partials, work_dir: str) -> None:

@@ -34,6 +34,7 @@ CASES = {
     "rider_age_bands": fleet.RIDER_AGE_BANDS_SQL,
     "duration_by_precipitation": fleet.DURATION_BY_PRECIPITATION_SQL,
     "station_history": quality.STATION_HISTORY_SQL,
+    "dock_imbalance_alerts": fleet.DOCK_IMBALANCE_ALERTS_SQL,
 }
 
 ORDERED = {"preview_trips", "top_routes"}
