@@ -66,6 +66,7 @@ def iso_weekday(c: Column | str) -> Column:
 
 
 def weekday_name(c: Column | str) -> Column:
+    """English weekday name of a date (Monday ... Sunday)."""
     c = F.col(c) if isinstance(c, str) else c
     return F.date_format(c, "EEEE")
 

@@ -17,6 +17,7 @@ def _col(c: Column | str) -> Column:
 
 
 def name_words(c: Column | str) -> Column:
+    """The words of a name, split on any Unicode white space."""
     return F.regexp_extract_all(_col(c), F.lit(WORD), 0)
 
 

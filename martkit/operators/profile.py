@@ -64,6 +64,7 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the integer, floating and decimal columns of ``df``."""
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, (T.LongType, T.IntegerType, T.DoubleType, T.FloatType,
                                        T.ShortType, T.DecimalType))]

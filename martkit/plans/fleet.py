@@ -17,6 +17,7 @@ from martkit.plans import rentals
 
 
 def station_activity(clean: DataFrame) -> DataFrame:
+    """Departures, arrivals, round trips and net flow per dock, from one scan of both trip ends."""
     ends = clean.select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("dep"),
                  F.lit(0).alias("arr"),
@@ -77,6 +78,7 @@ def top_routes(clean: DataFrame, k: int = 20) -> DataFrame:
 
 
 def station_daily_net_flow(clean: DataFrame) -> DataFrame:
+    """Departures on the start date at the start dock and arrivals on the stop date at the end dock."""
     timed = clean.where(F.col("start_time").isNotNull() & F.col("stop_time").isNotNull())
     ends = timed.select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.to_date("start_time").alias("date"),
@@ -90,6 +92,7 @@ def station_daily_net_flow(clean: DataFrame) -> DataFrame:
 
 
 def bike_usage(clean: DataFrame) -> DataFrame:
+    """Trips, ride seconds, active days and first and last start per bike."""
     timed = clean.where(F.col("start_time").isNotNull())
     return timed.groupBy("bike_id").agg(
         F.count(F.lit(1)).alias("trip_count"), F.sum("trip_duration").alias("total_seconds"),
@@ -129,12 +132,14 @@ def bike_rebalancing_moves(clean: DataFrame) -> DataFrame:
 
 
 def long_trips(clean: DataFrame, threshold: int = 86400) -> DataFrame:
+    """Rides longer than ``threshold`` seconds, with their length in hours."""
     return clean.where(F.col("trip_duration") > threshold).select(
         "bike_id", "start_time", "stop_time", "start_station_id", "end_station_id", "trip_duration",
         "user_type", (F.col("trip_duration") / 3600).alias("hours"))
 
 
 def trips_per_year_month(clean: DataFrame) -> DataFrame:
+    """Trips, riders by type and mean duration per calendar month, years apart."""
     timed = clean.where(F.col("start_time").isNotNull())
     return timed.groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month")).agg(
         F.count(F.lit(1)).alias("trip_count"),
@@ -144,6 +149,7 @@ def trips_per_year_month(clean: DataFrame) -> DataFrame:
 
 
 def hourly_trips_by_user_type(clean: DataFrame) -> DataFrame:
+    """Trips and mean duration by rider type, weekday or weekend, and hour."""
     timed = clean.where(F.col("start_time").isNotNull())
     day_kind = F.when(F.dayofweek("start_time").isin(1, 7), "weekend").otherwise("weekday")
     return timed.groupBy("user_type", day_kind.alias("day_kind"), F.hour("start_time").alias("hour")).agg(
@@ -151,6 +157,7 @@ def hourly_trips_by_user_type(clean: DataFrame) -> DataFrame:
 
 
 def trips_per_weekday(clean: DataFrame) -> DataFrame:
+    """Trips, active days and trips per active day per ISO weekday."""
     timed = clean.where(F.col("start_time").isNotNull()).withColumn("day", F.to_date("start_time"))
     agg = timed.groupBy(cal.iso_weekday("day").alias("weekday")).agg(
         F.max(cal.weekday_name("day")).alias("weekday_name"),
@@ -160,6 +167,7 @@ def trips_per_weekday(clean: DataFrame) -> DataFrame:
 
 
 def age_band(age, birth_year):
+    """Age band text: ``unknown`` outside 16 to 90 or without a birth year, else the decade."""
     decade = (F.floor(age / 10) * 10).cast("int")
     return (F.when(birth_year.isNull() | (age < 16) | (age > 90), "unknown")
             .when(age < 20, "16-19")
@@ -168,6 +176,7 @@ def age_band(age, birth_year):
 
 
 def rider_age_bands(clean: DataFrame) -> DataFrame:
+    """Trips and mean duration by rider age band and gender."""
     timed = clean.where(F.col("start_time").isNotNull())
     age = F.year("start_time") - F.col("birth_year")
     return timed.groupBy(age_band(age, F.col("birth_year")).alias("age_band"), "gender").agg(

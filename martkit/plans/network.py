@@ -15,6 +15,7 @@ from martkit.plans import rentals
 
 
 def dock_nodes(clean: DataFrame) -> DataFrame:
+    """Every dock id seen at either end of a trip."""
     return clean.select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("node")),
         F.struct(F.col("end_station_id").alias("node"))))).distinct()
@@ -28,6 +29,7 @@ def flow_edges(clean: DataFrame) -> DataFrame:
 
 
 def station_pagerank(clean: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank of the docks with a rank (ties by id)."""
     scores = graph.pagerank(dock_nodes(clean), flow_edges(clean), damping)
     ranked = scores.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("score").desc(), F.col("node"))))
@@ -35,6 +37,7 @@ def station_pagerank(clean: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def station_components(clean: DataFrame) -> DataFrame:
+    """Each dock's component (its smallest dock id) and the component's size."""
     labels = graph.connected_components(dock_nodes(clean), flow_edges(clean))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(

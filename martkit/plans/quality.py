@@ -28,6 +28,7 @@ USER_TYPES = ["Subscriber", "Customer"]
 
 
 def user_type_values(trip_raw: DataFrame) -> DataFrame:
+    """Delivered user types, null as one value, with their row counts."""
     return trip_raw.groupBy("user_type").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -42,6 +43,7 @@ def cohort_sizes(trip_raw: DataFrame) -> DataFrame:
 
 
 def trips_missing_user_type(trip_raw: DataFrame) -> DataFrame:
+    """Raw rides delivered without a user type, unchanged."""
     return trip_raw.where(F.col("user_type").isNull())
 
 
@@ -96,6 +98,7 @@ def late_delivery_summary(trip_raw: DataFrame) -> DataFrame:
 
 
 def quarantine_reason(trip_raw: DataFrame):
+    """The first failing check of a raw ride, or null when it passes them all."""
     start, stop = cal.parse_timestamp("start_time"), cal.parse_timestamp("stop_time")
     return (F.when(start.isNull() | stop.isNull(), "bad_time")
             .when(F.col("user_type").isNull(), "no_user_type")

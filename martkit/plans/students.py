@@ -122,6 +122,7 @@ def split_by_key(students: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def career_path_summary(report: DataFrame) -> DataFrame:
+    """Learners, mean courses and mean hours per career path of the report."""
     return report.groupBy("career_path_id").agg(
         F.max("career_path_name").alias("career_path_name"),
         F.max("hours_to_complete").alias("hours_to_complete"),
@@ -132,6 +133,7 @@ def career_path_summary(report: DataFrame) -> DataFrame:
 
 
 def job_category_summary(report: DataFrame) -> DataFrame:
+    """Learners and mean hours per job category of the report."""
     return report.groupBy("job_id").agg(
         F.max("job_category").alias("job_category"),
         F.max("avg_salary").alias("avg_salary"),
@@ -154,11 +156,13 @@ def path_progress(report: DataFrame) -> DataFrame:
 
 
 def email_domain_counts(students: DataFrame) -> DataFrame:
+    """Learners and rows per lower-cased email domain."""
     return students.groupBy(text.email_domain("email").alias("domain")).agg(
         F.count_distinct("uuid").alias("learners"), F.count(F.lit(1)).alias("rows"))
 
 
 def learners_by_birth_decade(students: DataFrame) -> DataFrame:
+    """Learners and mean hours per birth decade and sex."""
     decade = (F.floor(F.year("dob") / 10) * 10).cast("int")
     return students.groupBy(decade.alias("decade"), "sex").agg(
         F.count_distinct("uuid").alias("learners"), F.avg("time_spent_hrs").alias("avg_hours_spent"))

@@ -41,12 +41,14 @@ def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
+    """Trips and ride seconds per clock hour of one micro-batch."""
     clean = rentals.clean_trips(batch).where(F.col("start_time").isNotNull())
     return clean.groupBy(cal.hour_start("start_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("trip_count"), F.sum("trip_duration").alias("total_duration"))
 
 
 def station_hourly_partials(batch: DataFrame) -> DataFrame:
+    """Departures and arrivals per dock and hour of one micro-batch."""
     return fleet.station_hourly_counts(rentals.clean_trips(batch))
 
 
@@ -63,6 +65,7 @@ def run_partials(stream: DataFrame, partials, work_dir: str) -> None:
 
 
 def hourly_demand(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Trips and ride seconds per clock hour, summed over all written batches."""
     parts = spark.read.parquet(f"{work_dir}/partials")
     return parts.groupBy("hour_start").agg(
         F.sum("trip_count").cast("long").alias("trip_count"),
@@ -70,6 +73,7 @@ def hourly_demand(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def station_hourly_flow(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Departures, arrivals and net flow per dock and hour, summed over all batches."""
     parts = spark.read.parquet(f"{work_dir}/partials")
     agg = parts.groupBy("station_id", "hour_start").agg(
         F.sum("departures").cast("long").alias("departures"),
@@ -78,11 +82,13 @@ def station_hourly_flow(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def stream_hourly_demand(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
+    """Run the hourly demand stream to the end of the input and return its totals."""
     run_partials(trip_stream(spark, source), hourly_partials, work_dir)
     return hourly_demand(spark, work_dir)
 
 
 def stream_station_hourly_flow(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
+    """Run the dock flow stream to the end of the input and return its totals."""
     run_partials(trip_stream(spark, source), station_hourly_partials, work_dir)
     return station_hourly_flow(spark, work_dir)
 
