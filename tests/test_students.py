@@ -159,6 +159,7 @@ def test_failed_audit_keeps_previous_version(spark, sf_dir, scratch):
     audit = refresh.audit_and_publish(spark, root, version).collect()
     assert not any(r.published for r in audit)
     assert publish.published_version(spark, root) == first
+    assert spark.table("students").count() == spark.read.parquet(f"{first}/students").count()
 
 
 def test_csv_scan_binds_by_header_name(spark, scratch):
