@@ -122,3 +122,25 @@ def test_dense_ids_expand_large_copy_groups(spark, monkeypatch):
     got = sorted((r.id, r.k, r.v) for r in out.collect())
     assert [g[0] for g in got] == list(range(1, 17))
     assert [g[1] for g in got[:2]] == [None, None] and {g[1] for g in got[2:13]} == {1}
+
+
+def test_calendar_labels(spark):
+    from martkit.functions import calendar as cal
+    df = spark.createDataFrame([(dt.date(2017, 5, 7),), (dt.date(2016, 12, 1),), (None,)], "d date")
+    got = [tuple(r) for r in df.select(
+        cal.month_name("d").alias("m"), cal.month_name("d", padded=True).alias("p"),
+        cal.season_label("d").alias("s"), cal.date_key("d").alias("k"),
+        cal.iso_weekday("d").alias("w"), cal.weekday_name("d").alias("n")).collect()]
+    assert got == [("May", "May      ", "Spring", 20170507, 7, "Sunday"),
+                   ("December", "December ", "Winter", 20161201, 4, "Thursday"),
+                   (None, None, "ERROR", None, None, None)]
+
+
+def test_timestamp_layouts(spark):
+    from martkit.functions import calendar as cal
+    rows = [("2017-03-12 02:30:00",), ("3/7/2017 08:12:34",), ("03/07/2017 08:12:34",),
+            ("2017-02-30 10:00:00",), ("2017-03-07T08:12:34",), ("",), (None,)]
+    got = [r.t for r in spark.createDataFrame(rows, "s string").select(
+        cal.parse_timestamp("s").alias("t")).collect()]
+    assert got == [dt.datetime(2017, 3, 12, 2, 30), dt.datetime(2017, 3, 7, 8, 12, 34),
+                   dt.datetime(2017, 3, 7, 8, 12, 34), None, None, None, None]
