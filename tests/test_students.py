@@ -187,3 +187,17 @@ def test_rejects_with_many_copies(spark, scratch, monkeypatch):
     many = spark.createDataFrame([(1, "a")] * 10, "uuid bigint, first_name string")
     expanded = dedupe.expand_counts(many.groupBy("uuid", "first_name").count(), "count", "i")
     assert sorted(r.i for r in expanded.collect()) == list(range(10))
+
+
+def test_csv_glob_reads_every_matching_file(spark, scratch):
+    import os
+    # Made-up lookup deliveries; the glob must find both and skip the text file.
+    os.makedirs(f"{scratch}/drop", exist_ok=True)
+    with open(f"{scratch}/drop/jobs_1.csv", "w") as f:
+        f.write("Job ID,Job Category,Avg Salary\n1,Engineering,80000.0\n")
+    with open(f"{scratch}/drop/jobs_2.csv", "w") as f:
+        f.write("Avg Salary,Job Category,Job ID\n,Retail,2\n")
+    with open(f"{scratch}/drop/readme.txt", "w") as f:
+        f.write("not a delivery\n")
+    df = csv.scan_csv_glob(spark, f"{scratch}/drop/*.csv", specs.JOBS, snake_headers=True)
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Engineering", 80000), (2, "Retail", None)]
