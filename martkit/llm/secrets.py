@@ -145,3 +145,16 @@ def _quick(rule: Rule) -> str:
 def listed(secrets: Column) -> Column:
     """Secrets as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def mask_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+    """Put each secret's kind in angle brackets in its place in ``text``; secrets that overlap leave one mark."""
+    def mask(done: Column, s: Column) -> Column:
+        before = F.substring("text", done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        mark = F.when(s["start"] >= done["at"], F.concat(before, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], mark).alias("out"))
+
+    found = find_secrets(docs, "__secrets", rules)
+    masked = F.aggregate("__secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), mask,
+                         lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text"))))
+    return found.withColumn("text", F.when(F.size("__secrets") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)

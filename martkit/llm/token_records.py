@@ -47,11 +47,11 @@ def masked(data: bytes) -> int:
 
 
 def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
-    """The record of one document."""
+    """The record of one document, without the end byte that the writer adds."""
     width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
     data = DOCUMENT.pack(doc_id or 0, width + NO_ID * (doc_id is None)) + ids.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(data))
-    return length + TAIL.pack(masked(length)) + data + TAIL.pack(masked(data)) + END
+    return length + TAIL.pack(masked(length)) + data + TAIL.pack(masked(data))
 
 
 def read_record(file: BinaryIO, offset: int) -> tuple[int | None, np.ndarray]:
