@@ -84,13 +84,13 @@ class Toxicity:
         self._scores = np.concatenate(scores)
         means = [self._scores[np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))].mean() if words else 0.0
                  for words in cut]
-        return 1 / (1 + np.exp(-np.clip(np.array(means) + self.bias, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(np.array(means) + self.bias, -700, 700)))
 
 
 def train(features: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed: int = 0) -> Toxicity:
-    """Fit embeddings and softmax to texts given as ``text_features``; without both labels it scores 0.5 throughout."""
+    """Fit embeddings and softmax to texts given as ``text_features``; without both labels all texts score 0."""
     if len(set(toxic.tolist())) < 2:
-        return Toxicity(np.zeros(BUCKETS, np.float32), 0.0)
+        return Toxicity(np.zeros(BUCKETS, np.float32), -np.inf)
     random = np.random.default_rng(seed)
     # Vectors start at zero, so n-grams that no training text has say nothing about a text.
     vectors, bias = np.zeros((BUCKETS, DIMENSIONS), np.float32), np.zeros(2, np.float32)
