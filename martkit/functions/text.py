@@ -30,7 +30,7 @@ def last_name(c: Column | str) -> Column:
     """Remaining words joined by single spaces; empty text for a one-word name,
     null for a null or blank name."""
     words = name_words(c)
-    return F.when(F.size(words) > 0, F.array_join(F.slice(words, 2, 1 << 20), " "))
+    return F.when(F.size(words) > 0, F.array_join(F.slice(words, 2, F.size(words)), " "))
 
 
 def _blank_to_null(c: Column) -> Column:

@@ -230,11 +230,29 @@ def refresh_students(spark: SparkSession, tables_dir: str, root: str | None = No
                            raw(spark, tables_dir, "courses"), raw(spark, tables_dir, "jobs"), root)
 
 
+def read_published_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the learner mart, then read the wide report where its readers find it."""
+    root = root or new_work_dir(spark, "learner_mart")
+    refresh_students(spark, tables_dir, root)
+    return refresh.read_published_report(spark, root)
+
+
+def type_students_strict(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Delivered learner values that typing would lose; the typed learners are loaded only if there are none."""
+    return refresh.load_typed_or_findings(raw(spark, tables_dir, "students_raw"),
+                                          target or new_work_dir(spark, "typed_learners"))
+
+
+def resolve_learner_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learner ids that belong to one person, by shared email or by name and birth date."""
+    return students.learner_identities(students.clean_students(raw(spark, tables_dir, "students_raw")))
+
+
 # ---------------------------------------------------------------- source quality
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """All five raw tables by name."""
-    return {name: raw(spark, tables_dir, name) for name in specs.RAW_TABLES}
+    """All five raw tables by name, with the columns and types in which they are stored."""
+    return {name: spark.read.parquet(table_path(tables_dir, name)) for name in specs.RAW_TABLES}
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,12 +312,11 @@ def late_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_trips(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Check every raw ride once, write accepted and quarantined rows partitioned by
-    outcome, and return the quarantined rows with their reason."""
-    target = target or new_work_dir(spark, "trip_checks")
+    """Write the raw rides that the mart cannot use, with their reason, to a table of their own, and return it."""
+    target = target or new_work_dir(spark, "quarantined_trips")
     checked = quality.checked_trips(raw(spark, tables_dir, "trip_raw"))
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(target)
-    return spark.read.parquet(target).where(F.col("outcome") == "quarantined").drop("outcome")
+    checked.where(F.col("reason").isNotNull()).drop("outcome").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # ---------------------------------------------------------------- fleet analytics
@@ -464,3 +481,17 @@ def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dock_imbalance_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
     """Dock hours whose running net flow signals emptying or filling."""
     return fleet.dock_imbalance_alerts(clean_trip_rows(spark, tables_dir), threshold)
+
+
+def restate_monthly_trips(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """How each delivery changes the monthly trip figures that it touches; ``target`` keeps the current figures."""
+    target = target or new_work_dir(spark, "monthly_trips")
+    fleet.monthly_trips(clean_trip_rows(spark, tables_dir)).write.mode("overwrite").parquet(f"{target}/deliveries")
+    changes = fleet.monthly_restatements(spark.read.parquet(f"{target}/deliveries"))
+    fleet.current_months(changes).write.mode("overwrite").parquet(f"{target}/current")
+    return changes
+
+
+def peak_rides_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most bikes out at one moment of each day, and when that was first so."""
+    return fleet.peak_rides_under_way(clean_trip_rows(spark, tables_dir))

@@ -22,6 +22,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              max_rounds: int = 400, rounds_per_cut: int = 10) -> DataFrame:
     """Weighted PageRank by power iteration.
 
+    Raises RuntimeError if scores have not settled after ``max_rounds``.
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and ``weight`` (no
     self loops). Each round a node passes ``damping`` of its score to its
     out-neighbours in proportion to weight, nodes without out-edges spread
@@ -46,7 +47,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         F.col("node").alias("src"), F.lit(None).cast(edges.schema["dst"].dataType).alias("dst"),
         F.lit(1.0).alias("share"))
     links = _cut(weighted.unionByName(selves).unionByName(dangling))
-    ranks = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
+    ranks, change = _cut(nodes.withColumn("score", F.lit(1.0 / n))), None
     everything = Window.partitionBy()
     done = 0
     while done < max_rounds:
@@ -64,11 +65,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         change = (ranks.join(previous.withColumnRenamed("score", "old"), "node")
                   .agg(F.sum(F.abs(F.col("score") - F.col("old")))).collect()[0][0])
         if change is None or change < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"scores still changed by {change} after {done} rounds")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component, by min-label propagation.
 
     ``edges`` has ``src`` and ``dst`` and is read as undirected. Each round a
@@ -80,7 +81,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = _cut(both.where(F.col("src") != F.col("dst")))
     labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offered = (links.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy("dst").agg(F.min("component").alias("offer")))
         nxt = _cut(labels.join(offered.withColumnRenamed("dst", "node"), "node", "left").select(
@@ -89,5 +90,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         moved = nxt.where(F.col("moved")).limit(1).count()
         labels = nxt.select("node", "component")
         if moved == 0:
-            break
-    return labels
+            return labels

@@ -204,6 +204,75 @@ def duration_by_precipitation(clean: DataFrame, weather: DataFrame) -> DataFrame
         (F.count_if(F.col("user_type") == "Customer") / F.count(F.lit(1))).alias("customer_share"))
 
 
+def monthly_trips(trips: DataFrame) -> DataFrame:
+    """``source_file, month_start, trips_added, seconds``: what each delivery holds of each month."""
+    month = F.trunc(F.to_date("start_time"), "month").alias("month_start")
+    return trips.where(F.col("start_time").isNotNull()).groupBy("source_file", month).agg(
+        F.count(F.lit(1)).alias("trips_added"), F.sum("trip_duration").alias("seconds"))
+
+
+def monthly_restatements(deliveries: DataFrame) -> DataFrame:
+    """Each month's trips and mean duration before and after each delivery that touches it, in order of file name."""
+    earlier = Window.partitionBy("month_start").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    before, seconds = (F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("trips_added", "seconds"))
+    running = deliveries.withColumns({"trips_before": before, "__before": seconds})
+    after = F.col("trips_before") + F.col("trips_added")
+    return running.select(
+        "source_file", "month_start", "trips_before", "trips_added", after.alias("trips_after"),
+        F.try_divide(F.col("__before").cast("double"), "trips_before").alias("avg_duration_before"),
+        ((F.col("__before") + F.col("seconds")).cast("double") / after).alias("avg_duration_after"))
+
+
+def current_months(changes: DataFrame) -> DataFrame:
+    """Each month's figures after its last delivery."""
+    last = F.max(F.struct("source_file", "trips_after", "avg_duration_after")).alias("last")
+    return changes.groupBy("month_start").agg(last).select(
+        "month_start", F.col("last.trips_after").alias("trips"), F.col("last.avg_duration_after").alias("avg_duration"))
+
+
+def peak_rides_under_way(trips: DataFrame) -> DataFrame:
+    """Per date the largest number of rides under way at once, and the earliest moment at which there were so many.
+
+    A ride counts from its start up to, but not including, its stop, on every date that it touches.
+    Starts and stops are summed per second first, so a date's running count has 86,400 rows at most.
+    """
+    rides = trips.where("stop_time > start_time").dropDuplicates().select("start_time", "stop_time")
+    last = F.to_date(F.expr("stop_time - interval 1 second"))
+    daily = rides.withColumn("date", F.explode(F.sequence(F.to_date("start_time"), last)))
+    midnight = F.col("date").cast("timestamp_ntz")
+    second = {name: F.timestamp_diff("SECOND", midnight, F.col(name).cast("timestamp_ntz")) for name in ("start_time", "stop_time")}
+    moves = F.array(F.struct(F.greatest(second["start_time"], F.lit(0)).alias("second"), F.lit(1).alias("change")),
+                    F.struct(second["stop_time"].alias("second"), F.lit(-1).alias("change")))
+    changes = (daily.select("date", F.inline(moves)).where("second < 86400")
+               .groupBy("date", "second").agg(F.sum("change").alias("change")))
+    running = F.sum("change").over(Window.partitionBy("date").orderBy("second")).alias("rides")
+    peak = changes.select("date", (-F.col("second")).alias("earliest"), running).groupBy("date").agg(
+        F.max(F.struct("rides", "earliest")).alias("peak"))
+    return peak.select("date", F.col("peak.rides").alias("peak_rides"), F.timestamp_add(
+        "SECOND", -F.col("peak.earliest"), F.col("date").cast("timestamp_ntz")).alias("peak_at"))
+
+
+RESTATE_MONTHLY_TRIPS_SQL = f"""
+WITH per AS (SELECT source_file, date_trunc('month', start_time)::DATE AS month_start, count(*) AS n, sum(trip_duration) AS s
+             FROM ({rentals.CLEAN_TRIPS_SQL}) WHERE start_time IS NOT NULL GROUP BY ALL),
+run AS (SELECT *, coalesce(sum(n) OVER w, 0) AS b, coalesce(sum(s) OVER w, 0) AS sb FROM per
+        WINDOW w AS (PARTITION BY month_start ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT source_file, month_start, b::BIGINT AS trips_before, n AS trips_added, (b + n)::BIGINT AS trips_after,
+       sb::DOUBLE / nullif(b, 0) AS avg_duration_before, (sb + s)::DOUBLE / (b + n) AS avg_duration_after FROM run
+"""
+
+PEAK_RIDES_UNDER_WAY_SQL = f"""
+WITH rides AS (SELECT DISTINCT * FROM ({rentals.CLEAN_TRIPS_SQL}) WHERE stop_time > start_time),
+days AS (SELECT start_time, stop_time, unnest(generate_series(start_time::DATE, (stop_time - INTERVAL 1 SECOND)::DATE,
+         INTERVAL 1 DAY))::TIMESTAMP AS day FROM rides),
+moves AS (SELECT day, greatest(start_time, day) AS moment, 1 AS change FROM days UNION ALL
+          SELECT day, stop_time, -1 FROM days WHERE stop_time < day + INTERVAL 1 DAY),
+sums AS (SELECT day, moment, sum(change) AS change FROM moves GROUP BY ALL),
+run AS (SELECT day, moment, sum(change) OVER (PARTITION BY day ORDER BY moment) AS rides FROM sums)
+SELECT day::DATE AS date, max(rides)::BIGINT AS peak_rides, arg_max(moment, (rides, -epoch(moment))) AS peak_at FROM run GROUP BY day
+"""
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _T = f"WITH t AS ({rentals.CLEAN_TRIPS_SQL}) "

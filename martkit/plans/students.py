@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martkit.functions import calendar as cal
 from martkit.functions import numbers, text
 from martkit.operators import dedupe, integrity
+from martkit.operators.graph import connected_components
 from martkit.plans.rentals import CLEAN_WEATHER_SQL
 
 CLEAN_COLUMNS = ["uuid", "first_name", "last_name", "dob", "sex", "mailing_address", "email",
@@ -41,6 +42,40 @@ def clean_students(raw: DataFrame) -> DataFrame:
     )
 
 
+def typing_findings(raw: DataFrame) -> DataFrame:
+    """``uuid, column_name, raw_value``: values that are neither missing nor blank, yet null once cleaned."""
+    typed = {"dob": cal.parse_iso_date("dob"), "time_spent_hrs": numbers.parse_decimal_number("time_spent_hrs"),
+             **{c: numbers.parse_whole_number(c) for c in ("job_id", "num_course_taken", "current_career_path_id")}}
+    lost = [F.when(F.regexp_like(F.col(c), F.lit(r"(?U)\S")) & value.isNull(),
+                   F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c, value in typed.items()]
+    return raw.select("uuid", F.inline(F.array_compact(F.array(*lost)))).distinct()
+
+
+def person_links(clean: DataFrame) -> DataFrame:
+    """``src, dst``: learner ids that share an email, or a full name and birth date, in lower case.
+
+    Each id is linked to the smallest one that shares the trait, so a trait held by many gives one link each.
+    """
+    name = [F.nullif(F.lower(c), F.lit("")) for c in ("first_name", "last_name")]
+    traits = F.array(F.concat(F.lit("email "), F.to_json(F.array(F.lower("email")))),
+                     F.when(name[0].isNotNull() & name[1].isNotNull() & F.col("dob").isNotNull(),
+                            F.concat(F.lit("name "), F.to_json(F.array(*name, F.col("dob").cast("string"))))))
+    held = clean.where("uuid is not null").select(
+        "uuid", F.when(F.col("email").isNull(), F.slice(traits, 2, 1)).otherwise(traits).alias("traits"))
+    held = held.select("uuid", F.explode(F.array_compact("traits")).alias("trait")).distinct()
+    first = held.groupBy("trait").agg(F.min("uuid").alias("src"))
+    return held.join(first, "trait").where("uuid != src").select("src", F.col("uuid").alias("dst")).distinct()
+
+
+def learner_identities(clean: DataFrame) -> DataFrame:
+    """``uuid, person_id, n_accounts``: ids linked directly or through others are one person."""
+    ids = clean.where("uuid is not null").select(F.col("uuid").alias("node")).distinct()
+    persons = connected_components(ids, person_links(clean)).select(
+        F.col("node").alias("uuid"), F.col("component").alias("person_id"))
+    accounts = persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_accounts"))
+    return persons.join(accounts, "person_id").select("uuid", "person_id", "n_accounts")
+
+
 def student_report(students: DataFrame, jobs: DataFrame, courses: DataFrame) -> DataFrame:
     """Every clean learner row with its job category and career path attributes.
 

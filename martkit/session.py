@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # Unset: fall back to the session's warehouse, which a cluster keeps on
         # shared storage, rather than a folder local to one machine.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -61,9 +61,10 @@ def test_exact_quartiles(spark):
 
 def test_quarantine_splits_input(spark, sf_dir, scratch):
     bad = jobs.quarantine_bad_trips(spark, sf_dir, scratch)
-    accepted = spark.read.parquet(scratch).where("outcome = 'accepted'").count()
-    raw = jobs.raw(spark, sf_dir, "trip_raw").count()
-    assert accepted + bad.count() == raw
+    accepted = quality.checked_trips(jobs.raw(spark, sf_dir, "trip_raw")).where("reason is null").count()
+    written = spark.read.parquet(scratch)
+    assert written.count() == bad.count() == written.where("reason is not null").count() > 0
+    assert accepted + bad.count() == jobs.raw(spark, sf_dir, "trip_raw").count()
 
 
 def test_approximate_quartiles_are_close(spark, sf_dir):
@@ -73,3 +74,10 @@ def test_approximate_quartiles_are_close(spark, sf_dir):
     e, a = exact["trip_duration"], approx["trip_duration"]
     assert (e.n, e.min, e.max) == (a.n, a.min, a.max)
     assert abs(a.median - e.median) <= 0.05 * e.median
+
+
+def test_delivery_changes_and_peak_rides(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = str(data_root / folder)
+        assert_same_rows(jobs.restate_monthly_trips(spark, tables), tables, fleet.RESTATE_MONTHLY_TRIPS_SQL)
+        assert_same_rows(jobs.peak_rides_under_way(spark, tables), tables, fleet.PEAK_RIDES_UNDER_WAY_SQL)

@@ -41,14 +41,14 @@ def test_contact_shapes(spark):
     # Made-up addresses and emails in both delivered contact layouts.
     rows = [
         ('{"mailing_address": "12 \\"Oak\\" St, Town", "email": " a@b.example "}',),
-        ('{"mailing_address:123 Main St", "email:test@example.com"}',),
+        ('{"mailing_address:31 Mill Lane", "email:kai@mail.example"}',),
         ('{"mailing_address:9 Elm Rd"}',),
         (None,),
     ]
     df = spark.createDataFrame(rows, "c string").select(
         text.contact_field("c", "mailing_address").alias("a"), text.contact_field("c", "email").alias("e"))
     assert [tuple(r) for r in df.collect()] == [
-        ('12 "Oak" St, Town', "a@b.example"), ("123 Main St", "test@example.com"),
+        ('12 "Oak" St, Town', "a@b.example"), ("31 Mill Lane", "kai@mail.example"),
         ("9 Elm Rd", None), (None, None)]
 
 
@@ -76,8 +76,8 @@ def _raw(spark, rows):
 
 # Invented learner rows for the tests below.
 LEARNERS = [
-    (1, "John Doe", "2000-01-01", "M", '{"mailing_address:123 Main St", "email:test@example.com"}',
-     "1", "5", "2", "10.5"),
+    (1, "Imke Vos", "1987-06-14", "F", '{"mailing_address:8 Quay Row, Norhaven", "email:imke.vos@post.example"}',
+     "1", "11", "2", "63.25"),
     (2, "Ann Lee", "2001-02-30", "F", None, "9", "1", None, "n/a"),
     (3, "Bo", None, "N", None, "9", "2", "3", "1"),
     (3, "Bo", None, "N", None, "9", "2", "3", "2"),
@@ -87,8 +87,8 @@ LEARNERS = [
 
 def test_orphans_and_report_keys(spark):
     raw = _raw(spark, LEARNERS + [LEARNERS[0]])
-    jobs_df = spark.createDataFrame([(1, "Software Development", 80000)] * 2, specs.JOBS)
-    courses = spark.createDataFrame([(2, "Engineering", 100)], specs.COURSES)
+    jobs_df = spark.createDataFrame([(1, "Bridge Inspection", 51500)] * 2, specs.JOBS)
+    courses = spark.createDataFrame([(2, "Surveying", 240)], specs.COURSES)
     clean = students.clean_students(raw)
     assert clean.count() == 5
     findings = {(r.column_name, r.key_value): r.n_rows
@@ -96,16 +96,16 @@ def test_orphans_and_report_keys(spark):
     assert findings == {("job_id", 9): 3, ("current_career_path_id", 3): 2}
     report = students.student_report(clean, jobs_df, courses)
     assert report.count() == 5
-    john = report.where(F.col("uuid") == 1).collect()[0]
-    assert (john.first_name, john.email, john.job_id, john.career_path_name) == (
-        "John", "test@example.com", 1, "Engineering")
+    imke = report.where(F.col("uuid") == 1).collect()[0]
+    assert (imke.first_name, imke.email, imke.job_id, imke.career_path_name) == (
+        "Imke", "imke.vos@post.example", 1, "Surveying")
     assert report.where(F.col("uuid") == 3).select("job_id").distinct().collect()[0][0] is None
 
 
 def test_strict_load_writes_nothing_on_repeated_key(spark, scratch):
     clean = students.clean_students(_raw(spark, LEARNERS))
-    jobs_df = spark.createDataFrame([(1, "Software Development", 80000)], specs.JOBS)
-    courses = spark.createDataFrame([(2, "Engineering", 100)], specs.COURSES)
+    jobs_df = spark.createDataFrame([(1, "Bridge Inspection", 51500)], specs.JOBS)
+    courses = spark.createDataFrame([(2, "Surveying", 240)], specs.COURSES)
     with pytest.raises(refresh.KeyCheckError, match="students"):
         refresh.load_strict(spark, clean, courses, jobs_df, f"{scratch}/strict")
     import os
@@ -178,7 +178,7 @@ def test_rejects_with_many_copies(spark, scratch, monkeypatch):
     from martkit.operators import dedupe
     monkeypatch.setattr(dedupe, "EXPAND_CHUNK", 3)
     # Ten identical made-up rows of one learner, plus one other row of the same id.
-    rows = [LEARNERS[0]] * 10 + [(1, "Jon Doe", None, "M", None, "1", "5", "2", "1")]
+    rows = [LEARNERS[0]] * 10 + [(1, "Imke Voss", None, "M", None, "1", "5", "2", "1")]
     clean = students.clean_students(_raw(spark, rows)).unionByName(
         students.clean_students(_raw(spark, [LEARNERS[0]])))
     summary = {r.uuid: (r.n_rows, r.n_accepted, r.n_rejected)
@@ -201,3 +201,62 @@ def test_csv_glob_reads_every_matching_file(spark, scratch):
         f.write("not a delivery\n")
     df = csv.scan_csv_glob(spark, f"{scratch}/drop/*.csv", specs.JOBS, snake_headers=True)
     assert sorted(tuple(r) for r in df.collect()) == [(1, "Engineering", 80000), (2, "Retail", None)]
+
+
+def test_strict_load_counts_rows_equal_once_typed(spark, scratch):
+    # Made-up learner whose two deliveries differ only in how a number is written.
+    twice = [LEARNERS[0], (*LEARNERS[0][:5], "1.0", *LEARNERS[0][6:])]
+    clean = students.clean_students(_raw(spark, twice))
+    lookups = spark.createDataFrame([(2, "Surveying", 240)], specs.COURSES), spark.createDataFrame([(1, "Bridges", 1)], specs.JOBS)
+    counts = {r.table_name: r.row_count for r in refresh.load_strict(spark, clean, *lookups, scratch).collect()}
+    assert counts == {"students": 1, "courses": 1, "student_jobs": 1}
+    repeated = lookups[0].unionByName(spark.createDataFrame([(2, "Maps", 1)], specs.COURSES))
+    both = students.clean_students(_raw(spark, LEARNERS))
+    with pytest.raises(refresh.KeyCheckError, match="students.*courses"):
+        refresh.load_strict(spark, both, repeated, lookups[1], f"{scratch}/none")
+
+
+def test_all_orphan_keys_are_kept(spark, scratch):
+    # Made-up learners, each with a job that does not exist.
+    raw = _raw(spark, [(i, f"Learner {i}", None, None, None, str(1000 + i), None, None, None) for i in range(60)])
+    lookups = spark.createDataFrame([(2, "Surveying", 240)], specs.COURSES), spark.createDataFrame([(1, "Bridges", 1)], specs.JOBS)
+    version, _ = refresh.stage(spark, raw, *lookups, scratch)
+    assert spark.read.parquet(f"{version}/{refresh.ORPHAN_KEYS}").count() == 60
+
+
+def test_published_report_typing_findings_and_identities(spark, small_dir, scratch):
+    report = jobs.read_published_report(spark, small_dir, scratch)
+    raw = jobs.raw(spark, small_dir, "students_raw")
+    assert report.columns == students.REPORT_COLUMNS
+    assert report.count() == report.select("uuid").distinct().count() == raw.select("uuid").distinct().count()
+    wide = jobs.student_report(spark, small_dir)
+    assert report.exceptAll(wide).count() == 0
+    # Made-up learner fields that cannot be typed, next to blank ones.
+    odd = _raw(spark, [(1, "A", "1990-02-30", None, None, "7.5", " ", "", "n/a")] * 2 + [(2, "B", None, None, None, "7.0", "1", "2", "3")])
+    found = refresh.load_typed_or_findings(odd, f"{scratch}/typed")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "dob", "1990-02-30"), (1, "job_id", "7.5"), (1, "time_spent_hrs", "n/a")]
+    assert refresh.load_typed_or_findings(odd.where("uuid = 2"), f"{scratch}/typed").count() == 0
+    assert spark.read.parquet(f"{scratch}/typed").count() == 1
+    # Made-up learners: 1 and 2 share an email, 2 and 3 a name and birth date; 4 has nothing to share.
+    people = _raw(spark, [(1, "Bo Li", None, None, '{"mailing_address:x", "email:B@x.example"}', *[None] * 4),
+                          (2, "Cy Oz", "1990-01-02", None, '{"mailing_address:y", "email:b@X.example"}', *[None] * 4),
+                          (3, "cy OZ", "1990-01-02", None, None, *[None] * 4), (4, "Cy", "1990-01-02", None, None, *[None] * 4)])
+    who = students.learner_identities(students.clean_students(people))
+    assert sorted(tuple(r) for r in who.collect()) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
+
+
+def test_profiles_follow_stored_columns(spark, scratch):
+    from martkit.operators import profile
+    spark.createDataFrame([("x", 1, "n")], "career_path_name string, career_path_id int, note string").write.parquet(f"{scratch}/t")
+    got = profile.profile_tables({"courses": spark.read.parquet(f"{scratch}/t")}).orderBy("position").collect()
+    assert [(r.column_name, r.data_type) for r in got] == [
+        ("career_path_name", "string"), ("career_path_id", "int"), ("note", "string")]
+
+
+def test_large_copy_group_is_spread(spark, monkeypatch):
+    from martkit.operators import dedupe
+    monkeypatch.setattr(dedupe, "EXPAND_CHUNK", 1000)
+    rows = dedupe.expand_counts(spark.createDataFrame([("a", 40_000)], "v string, n long"), "n", "i")
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and sum(r["count"] for r in tasks) == 40_000
