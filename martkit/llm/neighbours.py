@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 BLOCK = 4096
 #: The join is a grid: blocks of queries are dealt to so many rows, blocks of candidates to so many columns.
 GRID_ROWS, GRID_COLUMNS = 4, 64
+#: Queries whose best are held by a task at once; beyond that they are handed on, and merged by Spark.
+MOST_HELD = 200_000
 BLOCK_TYPES = "width int, size int, ids binary, vectors binary"
 
 
@@ -90,6 +92,14 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _best_in_tiles(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heaps: dict[int, list[tuple[float, int]]] = {}
+
+        def held() -> Iterator[pa.RecordBatch]:
+            rows = [(query, -found, score) for query, heap in heaps.items() for score, found in heap]
+            heaps.clear()
+            for i in range(0, len(rows), 100_000):
+                columns = zip(*rows[i:i + 100_000])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
+
         for batch in batches:
             for row in batch.to_pylist():
                 q_ids, c_ids = (np.frombuffer(row[x], np.int64) for x in ("q_ids", "ids"))
@@ -117,10 +127,9 @@ def _best_in_tiles(k: int):
                                 heapq.heappush(heap, (score, -found))
                             elif (score, -found) > heap[0]:
                                 heapq.heapreplace(heap, (score, -found))
-        rows = [(query, -found, score) for query, heap in heaps.items() for score, found in heap]
-        for i in range(0, len(rows), 100_000):
-            columns = zip(*rows[i:i + 100_000])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
+                if len(heaps) > MOST_HELD:
+                    yield from held()
+        yield from held()
     return search
 
 

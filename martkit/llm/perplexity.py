@@ -277,13 +277,18 @@ def language_bands(measured: DataFrame, width: float = WIDTH) -> dict[str, tuple
     Taken from all texts that pass the base rules.
 
     ``measured`` has ``lang``, ``log_perplexity`` and ``base_failed``. Only a row per language is collected.
+    Both medians are summed up in each task before the shuffle, so a common language is no burden.
     """
     lang = F.coalesce("lang", F.lit("")).alias("lang")
-    fair = measured.where("not base_failed").select(lang, F.col("log_perplexity").alias("x"))
-    middle = fair.groupBy("lang").agg(F.percentile_approx("x", 0.5, 10_000).alias("middle"))
-    spread = (fair.join(middle, "lang").groupBy("lang", "middle")
-              .agg(F.percentile_approx(F.abs(F.col("x") - F.col("middle")), 0.5, 10_000).alias("mad")))
-    return {r.lang: (r.middle, width * max(1.4826 * r.mad, LEAST_DEVIATION)) for r in spread.collect()}
+    fair = measured.where("not base_failed and log_perplexity is not null").select(lang, F.col("log_perplexity").alias("x"))
+
+    def medians(x: Column) -> dict[str, float]:
+        return {r.lang: r.m for r in fair.groupBy("lang").agg(F.percentile_approx(x, 0.5, 10_000).alias("m")).collect()}
+
+    if not (middles := medians(F.col("x"))):
+        return {}
+    middle = F.element_at(F.create_map(*[F.lit(v) for item in middles.items() for v in item]), F.col("lang"))
+    return {of: (middles[of], width * max(1.4826 * off, LEAST_DEVIATION)) for of, off in medians(F.abs(F.col("x") - middle)).items()}
 
 
 def in_band(bands: dict[str, tuple[float, float]], lang: str, log_perplexity: str, n_words: str) -> Column:
