@@ -20,11 +20,13 @@ def bike_sketches_per_day(clean: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Per start day: exact trips and a mergeable HLL sketch of the bikes used.
 
     Sketches of days can be stored and unioned (``hll_union_agg``) for weekly
-    or monthly figures without rereading trips.
+    or monthly figures without rereading trips. Trips are counted per day and
+    bike first, so a sketch gets each bike once.
     """
-    timed = clean.where(F.col("start_time").isNotNull())
-    return timed.groupBy(F.to_date("start_time").alias("date")).agg(
-        F.count(F.lit(1)).alias("trip_count"),
+    bikes = clean.where(F.col("start_time").isNotNull()).groupBy(
+        F.to_date("start_time").alias("date"), "bike_id").agg(F.count(F.lit(1)).alias("n"))
+    return bikes.groupBy("date").agg(
+        F.sum("n").alias("trip_count"),
         F.hll_sketch_agg("bike_id", lg_config_k).alias("bikes_sketch"))
 
 

@@ -65,15 +65,19 @@ def dock_imbalance_alerts(clean: DataFrame, threshold: int = 5) -> DataFrame:
 def top_routes(clean: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` busiest ordered dock pairs with their exact median duration.
 
-    Per-route counts and medians aggregate partially per task; the final
-    ordering is a distributed top-k, and only the ``k`` winners are ranked.
+    Routes are counted first. Only trips on the ``k`` busiest, which are
+    broadcast, are then reduced to a count per duration, from which the medians come.
     """
-    routes = clean.groupBy("start_station_id", "end_station_id").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.percentile(F.col("trip_duration").cast("double"), 0.5).alias("median_duration"))
-    top = routes.orderBy(F.col("trip_count").desc(), "start_station_id", "end_station_id").limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("trip_count").desc(), "start_station_id", "end_station_id")))
+    keys = ["start_station_id", "end_station_id"]
+    order = [F.col("trip_count").desc(), *keys]
+    top = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("trip_count")).orderBy(*order).limit(k)
+    busiest = F.broadcast(top.select(*[F.col(c).alias(f"__{c}") for c in keys], "trip_count"))
+    durations = (clean.select(*keys, "trip_duration")
+                 .join(busiest, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys])
+                 .groupBy(*keys, "trip_count", "trip_duration").agg(F.count(F.lit(1)).alias("n")))
+    routes = durations.groupBy(*keys, "trip_count").agg(
+        F.percentile(F.col("trip_duration").cast("double"), 0.5, F.col("n")).alias("median_duration"))
+    ranked = routes.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", "start_station_id", "end_station_id", "trip_count", "median_duration")
 
 
@@ -186,22 +190,23 @@ def rider_age_bands(clean: DataFrame) -> DataFrame:
 def duration_by_precipitation(clean: DataFrame, weather: DataFrame) -> DataFrame:
     """Ride length and rider mix on wet and dry days.
 
-    Trips meet a calendar-sized table of classified days; the exact median per
-    class keeps a count per distinct duration, merged across tasks.
+    Trips are counted per day, duration and rider type before they meet the
+    table of classified days.
     """
     days = weather.select(
         F.col("date").alias("day"),
         F.when(F.col("precipitation") > 0, "Precipitation")
         .when(F.col("precipitation") == 0, "No precipitation").alias("prec"),
     ).where(F.col("prec").isNotNull())
-    trips = clean.where(F.col("start_time").isNotNull()).select(
-        F.to_date("start_time").alias("day"), "trip_duration", "user_type")
-    joined = trips.join(days, "day", "inner")
-    return joined.groupBy("prec").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.avg("trip_duration").alias("avg_duration"),
-        F.percentile(F.col("trip_duration").cast("double"), 0.5).alias("median_duration"),
-        (F.count_if(F.col("user_type") == "Customer") / F.count(F.lit(1))).alias("customer_share"))
+    trips = clean.where(F.col("start_time").isNotNull()).groupBy(
+        F.to_date("start_time").alias("day"), "trip_duration", "user_type").agg(F.count(F.lit(1)).alias("n"))
+    duration, n = F.col("trip_duration"), F.col("n")
+    customers = F.sum(F.when(F.col("user_type") == "Customer", n).otherwise(0))
+    return trips.join(days, "day", "inner").groupBy("prec").agg(
+        F.sum(n).alias("trip_count"),
+        (F.sum(duration * n) / F.sum(F.when(duration.isNotNull(), n))).alias("avg_duration"),
+        F.percentile(duration.cast("double"), 0.5, n).alias("median_duration"),
+        (customers / F.sum(n)).alias("customer_share"))
 
 
 def monthly_trips(trips: DataFrame) -> DataFrame:

@@ -94,9 +94,10 @@ def dim_station(trips: DataFrame) -> DataFrame:
 
     Attributes come from the start-role row of the earliest trip, end-role rows
     only when the id never starts a trip; remaining ties by name, latitude and
-    longitude.
+    longitude. Trips are first reduced to the earliest time of each spelling of a dock.
     """
-    roles = station_roles(trips)
+    roles = station_roles(trips).groupBy("id", "role", "name", "latitude", "longitude").agg(
+        F.min("start_time").alias("start_time"))
     order = [F.col("role"), F.col("start_time").isNull(), F.col("start_time"),
              F.col("name"), F.col("latitude"), F.col("longitude")]
     return dedupe.first_per_key(roles, ["id"], order, ["name", "latitude", "longitude"])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit import jobs
-from martkit.plans import estimates, incremental, mart, models, network, reports
+from martkit.plans import estimates, incremental, mart, models, network, rentals, reports
 from martkit.streaming import trips as trip_streams
 from tests.oracle import assert_same_rows, rows_of_spark
 
@@ -175,13 +175,15 @@ def test_streams_resume_without_double_counting(spark, sf_dir, scratch):
 def test_incremental_load_each_delivery_once(spark, sf_dir, scratch):
     raw = jobs.raw(spark, sf_dir, "trip_raw")
     files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
+    unnamed = F.col("source_file") == files[-1]  # made up: the last delivery comes without a file name
+    raw = raw.withColumn("source_file", F.when(~unnamed, F.col("source_file")))
     target = f"{scratch}/inc"
     incremental.load_new_deliveries(spark, raw.where(F.col("source_file").isin(files[:5])), target)
     incremental.load_new_deliveries(spark, raw, target)
     log = incremental.load_new_deliveries(spark, raw, target)
-    assert sorted(r.source_file for r in log.collect()) == files
+    assert sorted(r.source_file or files[-1] for r in log.collect()) == files
     table = spark.read.parquet(f"{target}/trip")
-    clean = jobs.clean_trip_rows(spark, sf_dir)
+    clean = rentals.clean_trips(raw)
     assert Counter(rows_of_spark(table.select(*clean.columns))) == Counter(rows_of_spark(clean))
 
 
