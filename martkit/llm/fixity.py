@@ -27,9 +27,25 @@ FANOUT_BITS, RANGE_BITS = 8, 16
 RANGE_LEVELS, FILE_LEVELS = 4, 3
 
 
+def assign_files(pages: DataFrame, folder: str, files: int) -> DataFrame:
+    """Decide once which of ``files`` files each page belongs in, and where; store the pages so in ``folder``.
+
+    Returns the stored pages with their ``file`` and ``place``, in order of ``page_id``; equal ids are ordered
+    by address and content. Spark draws the borders between files from a sample that differs from
+    call to call, so replicas can only be compared if all are written from one such assignment.
+    """
+    order = ["page_id", "url", F.xxhash64("html")]
+    (pages.select("page_id", "url", "html").repartitionByRange(files, *order).sortWithinPartitions(*order)
+     .withColumns({"file": F.spark_partition_id(), "place": F.monotonically_increasing_id()}).write.parquet(folder))
+    return pages.sparkSession.read.parquet(folder)
+
+
 def write_archive(pages: DataFrame, folder: str, date: str, files: int) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as ``files`` WARC files, in order of ``page_id``.
 
+    Pages from ``assign_files`` (with the same ``files``) go where that put them, whatever became of their content
+    since; write replicas from these. Other pages are dealt out anew at each call.
+
     Each page is a record of type "resource". A missing page body is an empty
     one, a missing address leaves its header line out, and line breaks in an
     address are dropped. ``date`` is written as given (``2024-01-01T00:00:00Z``).
@@ -43,8 +59,11 @@ def write_archive(pages: DataFrame, folder: str, date: str, files: int) -> None:
                        F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), name, F.lit(">")), F.lit(f"WARC-Date: {date}"),
                        address, F.lit("Content-Type: text/html; charset=utf-8"),
                        F.concat(F.lit("Content-Length: "), F.octet_length(html)))
-    (pages.select("page_id", "url", "html").repartitionByRange(files, *order).sortWithinPartitions(*order)
-     .select(F.concat(head, F.lit(END), html)).write.text(folder, lineSep=END))
+    if {"file", "place"} <= set(pages.columns):
+        dealt = pages.select("page_id", "url", "html", "file", "place").repartitionById(files, "file").sortWithinPartitions("place")
+    else:
+        dealt = pages.select("page_id", "url", "html").repartitionByRange(files, *order).sortWithinPartitions(*order)
+    dealt.select(F.concat(head, F.lit(END), html)).write.text(folder, lineSep=END)
 
 
 def records(content: bytes) -> Iterator[tuple[int, int, str | None]]:
