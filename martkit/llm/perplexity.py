@@ -1,9 +1,10 @@
 """Quality rules: text statistics, and perplexity bands of a character n-gram model.
 
-For each language, Spark counts the character n-grams of all words in the corpus,
+For each language, Spark counts the character n-grams of all texts in the corpus,
 and the counts are smoothed by the modified Kneser-Ney method. The history of a
-character reaches back to the start of its word, so a task scores each distinct
-word once. The model is kept as a sorted array of n-gram hashes with their
+character runs across word borders, so the order of words counts. Only the first characters of a word
+depend on the word before, and on its last characters alone, so a task scores the rest of each distinct
+word once, and each distinct border once a batch. The model is kept as a sorted array of n-gram hashes with their
 probabilities and back-off weights. A hash has ``CELL_BITS`` bits, which bounds
 the array at any corpus size (to 200 MB, as ``2 ** 24`` entries of 12 bytes); n-grams
 that share a hash share the entry of the most frequent.
@@ -30,7 +31,8 @@ from martkit.session import new_work_dir
 ORDER = 5
 CELL_BITS = 24
 #: Typical deviations from a language's median log perplexity that a text may lie above or below.
-WIDTH = 6.0
+#: Of labelled texts that pass the base rules, 3 takes out about half of the bad ones and a fiftieth of the good ones.
+WIDTH = 3.0
 #: Short texts deviate more by chance: a text of so many words may lie 1.4 times as far off.
 SHORT = 60
 #: A language's typical deviation counts as this much at least.
@@ -44,12 +46,23 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 #: Fixed odd multipliers, one for each place in an n-gram or a window.
 PLACES = np.random.default_rng(7).integers(1, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: So many characters at a word's start have a history that reaches into the word before; ``EMPTY`` fills free places.
+REACH, EMPTY = ORDER - 2, "\n"
+#: The packed ends of what stands before a text.
+START = np.full((2, 1), ord(EMPTY) * ((1 << 42) + (1 << 21) + 1), np.uint64)
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def _cells(place_sums: np.ndarray, order: int, lang: str) -> np.ndarray:
+def _cells(points: np.ndarray, lang: str) -> np.ndarray:
+    """The hash of each row of characters."""
+    order = points.shape[1]
     salt = np.uint64((zlib.crc32(lang.encode()) << 31) + order * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
-    return ((place_sums + salt) * PLACES[7] >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
+    sums = sum(points[:, k] * PLACES[order - 1 - k] for k in range(order))
+    return ((sums + salt) * PLACES[7] >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
+
+
+def _points(text: str, width: int) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, width).astype(np.uint64)
 
 
 def gram_cells(langs: list[str], grams: list[str]) -> np.ndarray:
@@ -58,13 +71,55 @@ def gram_cells(langs: list[str], grams: list[str]) -> np.ndarray:
     for i, (lang, gram) in enumerate(zip(langs, grams, strict=True)):
         alike[lang, len(gram)].append(i)
     for (lang, order), at in alike.items():
-        points = np.frombuffer("".join(grams[i] for i in at).encode("utf-32-le"), "<u4").reshape(-1, order)
-        out[at] = _cells((points[:, ::-1].astype(np.uint64) * PLACES[:order]).sum(1, dtype=np.uint64), order, lang)
+        out[at] = _cells(_points("".join(grams[i] for i in at), order), lang)
     return out
 
 
+class _WordIds(dict):
+    """Numbers words from 1; 0 stands for the start of a text."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = out = len(self) + 1
+        return out
+
+    def of(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        return [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
+
+
+def _packed(texts: list[str]) -> np.ndarray:
+    points = _points("".join(texts), REACH)
+    return points[:, 0] << np.uint64(42) | points[:, 1] << np.uint64(21) | points[:, 2]
+
+
+def _ends(words: list[str]) -> np.ndarray:
+    """Each word's last and first ``REACH`` characters, packed. No word has a line break, so one fills free places."""
+    return np.stack([_packed([f"{EMPTY} {w}"[-REACH:] for w in words]), _packed([f"{w} {EMPTY}"[:REACH] for w in words])])
+
+
+def _borders(ends: np.ndarray, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams that reach across the distinct word borders, which border stands before each word, and how often each occurs.
+
+    There are ``REACH`` n-grams a border; where a word is too short for one, its last character is ``EMPTY``.
+    """
+    words, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+    before = np.roll(words, 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    tails, heads = ends[0][before], ends[1][words]
+    # A word of one character leaves room for the last one of the word before it.
+    short = np.flatnonzero((tails >> np.uint64(42) == ord(EMPTY)) & (before > 0))
+    tails[short] = tails[short] & np.uint64((1 << 42) - 1) | ends[0][before[short - 1]] << np.uint64(42) & np.uint64((1 << 63) - 1)
+    _, first, which, counts = np.unique(tails * PLACES[0] + heads * PLACES[1], return_index=True, return_inverse=True, return_counts=True)
+    parts = [x[first] >> np.uint64(k) & np.uint64((1 << 21) - 1) for x in (tails, heads) for k in (42, 21, 0)]
+    points = np.stack([*parts[:REACH], np.full(len(first), ord(" "), np.uint64), *parts[REACH:]], 1)
+    return np.lib.stride_tricks.sliding_window_view(points, ORDER, 1), which, counts
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language, each character with its history in the word, at most ``ORDER`` characters in all."""
+    """Per language, each character with the ``ORDER - 1`` before it."""
     counts: dict[str, Counter] = defaultdict(Counter)
 
     def counted() -> pa.RecordBatch:
@@ -75,22 +130,30 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["lang", "gram", "n"])
 
     for batch in batches:
-        words: dict[str, Counter] = defaultdict(Counter)
+        texts: dict[str, list[list[bytes]]] = defaultdict(list)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            words[lang or ""].update((text or "").encode().split())
-        for lang, own in words.items():
-            grams = counts[lang]
-            for word, n in own.items():
-                word = f" {word.decode()} "
-                for end in range(2, len(word) + 1):
-                    grams[word[max(0, end - ORDER):end]] += n
+            if words := (text or "").encode().split():
+                texts[lang or ""].append(words)
+        for lang, own in texts.items():
+            ids, grams = _WordIds(), counts[lang]
+            found, words = ids.of(own), [w.decode() for w in ids.new]
+            for word, n in zip(words, np.bincount(np.concatenate(found))[1:].tolist(), strict=True):
+                word = f" {word} "
+                for end in range(ORDER, len(word) + 1):
+                    grams[word[end - ORDER:end]] += n
+            windows, _, times = _borders(np.hstack([START, _ends(words)]), found)
+            joined = windows.reshape(-1, ORDER).astype("<u4").tobytes().decode("utf-32-le")
+            for at, n in enumerate(np.repeat(times, REACH).tolist()):
+                if joined[(at + 1) * ORDER - 1] != EMPTY:
+                    grams[joined[at * ORDER:(at + 1) * ORDER]] += n
+            grams[EMPTY * (ORDER - 1) + " "] += len(own)  # so that the start of a text is a known history
         if sum(map(len, counts.values())) > MOST_COUNTED:
             yield counted()
     yield counted()
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in each language; shorter n-grams are those that begin a word."""
+    """How often each n-gram of ``ORDER`` characters occurs in each language, with one space between words."""
     return (docs.select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
@@ -104,7 +167,7 @@ def _suffixes(rows: DataFrame) -> DataFrame:
 def kneser_ney(counts: DataFrame) -> DataFrame:
     """Log probability and back-off weight of every n-gram: ``lang, gram, n, log_p, backoff``.
 
-    ``counts`` is what ``count_grams`` returns. Within a word an n-gram shorter than
+    ``counts`` is what ``count_grams`` returns. An n-gram shorter than
     ``ORDER`` counts as often as there are different characters before it.
     """
     folder, read = new_work_dir(counts.sparkSession, "perplexity"), counts.sparkSession.read.parquet
@@ -114,7 +177,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         F.count("*").alias("different"))
     counted = seen.join(before, ["lang", "gram"], "left").select(
         "lang", "gram", F.length("gram").alias("size"), F.expr("left(gram, length(gram) - 1)").alias("context"),
-        F.expr(f"if(length(gram) = {ORDER} or (startswith(gram, ' ') and length(gram) > 1), n, different)").alias("n"))
+        F.expr(f"if(length(gram) = {ORDER}, n, different)").alias("n"))
     counted.write.parquet(f"{folder}/counted")
     counted = read(f"{folder}/counted")
 
@@ -143,47 +206,32 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         F.coalesce("backoff", F.lit(0.0)).alias("backoff"))
 
 
-class _WordIds(dict):
-    def __init__(self):
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        self[word] = out = len(self)
-        return out
-
-
 class CharacterModel:
-    """Scores words by language from sorted n-gram hashes."""
+    """Scores texts by language from sorted n-gram hashes."""
 
     def __init__(self, cells: np.ndarray, log_p: np.ndarray, backoff: np.ndarray):
         self.cells, self.log_p, self.backoff = cells, log_p, backoff
-        self._known: dict[str, tuple[_WordIds, list[np.ndarray]]] = {}
+        self._known: dict[str, tuple[_WordIds, np.ndarray, np.ndarray]] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_known": {}}
 
-    def score(self, lang: str, words: list[str]) -> np.ndarray:
-        """Log probability of each word, its end included."""
-        points = np.frombuffer((" " + " ".join(words) + " ").encode("utf-32-le"), "<u4").astype(np.uint64)
-        lengths = np.array([len(w) + 1 for w in words])
-        starts = np.cumsum(lengths) - lengths
-        history = np.arange(len(points) - 1) - np.repeat(starts, lengths) + 1
-        sums, out, waits = points[1:] * PLACES[0], np.full(len(history), np.log(1e-6)), np.zeros(len(history))
-        for order in range(1, ORDER + 1):
-            at = np.flatnonzero(history >= order - 1)
-            if order > 1:
-                sums[at] += points[at + 2 - order] * PLACES[order - 1]
-                out[at] += waits[at]  # kept where the longer n-gram is not found
-            found, entry = self._find(_cells(sums[at], order, lang))
-            out[at[found]] = self.log_p[entry[found]]
-            # This n-gram less its last character's successor is the context of the next place.
-            waits = np.zeros(len(history))
-            if order < ORDER:
-                follow = at[found] + 1
-                inside = follow < len(history)
-                waits[follow[inside]] = self.backoff[entry[found][inside]]
-        return np.add.reduceat(out, starts)
+    def score(self, lang: str, texts: list[str]) -> np.ndarray:
+        """Log probability of each text, the end of its last word included."""
+        return self.text_scores(lang, [t.encode().split() for t in texts])[1]
+
+    def _log_p(self, lang: str, windows: np.ndarray) -> np.ndarray:
+        """Log probability of each row's last character after the others."""
+        out, left = np.zeros(len(windows)), np.arange(len(windows))
+        for start in range(ORDER):
+            found, entry = self._find(_cells(windows[left, start:], lang))
+            out[left[found]] += self.log_p[entry[found]]
+            left = left[~found]
+            if start < ORDER - 1:
+                found, entry = self._find(_cells(windows[left, start:-1], lang))
+                out[left[found]] += self.backoff[entry[found]]
+        out[left] += np.log(1e-6)
+        return out
 
     def _find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.cells):
@@ -191,17 +239,36 @@ class CharacterModel:
         entry = np.minimum(np.searchsorted(self.cells, cells), len(self.cells) - 1)
         return self.cells[entry] == cells, entry
 
-    def word_scores(self, lang: str, texts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
-        """Numbers that stand for the words of each text, and the score by number."""
-        ids, scores = self._known.setdefault(lang, (_WordIds(), [np.zeros(0)]))
-        if len(ids) > MOST_WORDS:
-            ids, scores = self._known[lang] = _WordIds(), [np.zeros(0)]
-        found = [np.fromiter(map(ids.__getitem__, words), np.int64, len(words)) for words in texts]
-        if new := ids.new:
-            ids.new = []
-            scores[0] = np.concatenate([scores[0], *(self.score(lang, [w.decode() for w in new[i:i + 20_000]])
-                                                     for i in range(0, len(new), 20_000))])
-        return found, scores[0]
+    def _inner(self, lang: str, words: list[str]) -> np.ndarray:
+        """Log probability of each word from the character on whose history lies in the word."""
+        points, lengths = _points(f" {' '.join(words)} ", 1)[:, 0], np.array([len(w) + 1 for w in words])
+        word = np.repeat(np.arange(len(words)), lengths)
+        place = np.arange(len(word)) - (np.cumsum(lengths) - lengths)[word]
+        at = np.flatnonzero(place >= REACH)
+        windows = points[at[:, None] + np.arange(-REACH, 2)]
+        return np.bincount(word[at], self._log_p(lang, windows), len(words))
+
+    def text_scores(self, lang: str, texts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Numbers that stand for the words of each text, and each text's log probability."""
+        ids, inner, ends = self._known.get(lang, (None, None, None))
+        if ids is None or len(ids) > MOST_WORDS:
+            ids, inner, ends = _WordIds(), np.zeros(1), START
+        found = ids.of(texts)
+        if ids.new:
+            new, ids.new = [w.decode() for w in ids.new], []
+            inner = np.concatenate([inner, *(self._inner(lang, new[i:i + 20_000]) for i in range(0, len(new), 20_000))])
+            ends = np.hstack([ends, _ends(new)])
+        self._known[lang] = ids, inner, ends
+        if not any(map(len, found)):
+            return found, np.zeros(len(found))
+        windows, which, _ = _borders(ends, found)
+        windows = windows.reshape(-1, ORDER)
+        across = np.zeros(len(windows))
+        real = np.flatnonzero(windows[:, -1] != ord(EMPTY))
+        for i in range(0, len(real), 100_000):
+            across[real[i:i + 100_000]] = self._log_p(lang, windows[real[i:i + 100_000]])
+        text = np.repeat(np.arange(len(found)), [len(x) for x in found])
+        return found, np.bincount(text, inner[np.concatenate(found)] + across.reshape(-1, REACH).sum(1)[which], len(found))
 
 
 def fit(docs: DataFrame) -> CharacterModel:
@@ -251,14 +318,14 @@ def with_statistics(docs: DataFrame, model: CharacterModel, name: str = "quality
         rows: list[tuple] = [()] * len(texts)
         for lang in set(langs):
             at = [i for i, x in enumerate(langs) if x == lang]
-            found, scores = shared.value.word_scores(lang, [texts[i].encode().split() for i in at])
-            for i, words in zip(at, found, strict=True):
+            found, scores = shared.value.text_scores(lang, [texts[i].encode().split() for i in at])
+            for i, words, log_p in zip(at, found, scores.tolist(), strict=True):
                 text = texts[i]
                 chars = len(text) - sum(map(text.count, SPACES))
                 lines = [x for x in text.split("\n") if x.strip(SPACES)]
                 rows[i] = (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
                            repeated_words(words),
-                           -scores[words].sum() / (chars + len(words)) if len(words) else None)
+                           -log_p / (chars + len(words)) if len(words) else None)
         return pa.StructArray.from_arrays(
             [pa.array([r[k] for r in rows], pa.float64() if k == 5 else pa.int64()) for k in range(6)],
             [*(x.split()[0] for x in STATISTICS.split(", ")), "log_perplexity"])
