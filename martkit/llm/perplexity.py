@@ -4,10 +4,10 @@ For each language, Spark counts the character n-grams of all texts in the corpus
 and the counts are smoothed by the modified Kneser-Ney method. The history of a
 character runs across word borders, so the order of words counts. Only the first characters of a word
 depend on the word before, and on its last characters alone, so a task scores the rest of each distinct
-word once, and each distinct border once a batch. The model is kept as a sorted array of n-gram hashes with their
-probabilities and back-off weights. A hash has ``CELL_BITS`` bits, which bounds
-the array at any corpus size (to 200 MB, as ``2 ** 24`` entries of 12 bytes); n-grams
-that share a hash share the entry of the most frequent.
+word once, and each distinct border once a batch. The model
+is kept as a sorted array of 64-bit n-gram hashes with their probabilities and back-off weights, 16 bytes
+an entry. It has an entry for every n-gram counted; at that width, n-grams hardly ever share a hash, and unseen ones
+hardly ever meet one.
 
 A text far less likely than others of its language is garbled or not in that
 language. One far more likely is made of very few words. Both bounds are
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from martkit.session import new_work_dir
 
 ORDER = 5
-CELL_BITS = 24
 #: Typical deviations from a language's median log perplexity that a text may lie above or below.
 #: Of labelled texts that pass the base rules, 3 takes out about half of the bad ones and a fiftieth of the good ones.
 WIDTH = 3.0
@@ -58,7 +57,7 @@ def _cells(points: np.ndarray, lang: str) -> np.ndarray:
     order = points.shape[1]
     salt = np.uint64((zlib.crc32(lang.encode()) << 31) + order * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
     sums = sum(points[:, k] * PLACES[order - 1 - k] for k in range(order))
-    return ((sums + salt) * PLACES[7] >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
+    return (sums + salt) * PLACES[7]
 
 
 def _points(text: str, width: int) -> np.ndarray:
@@ -67,7 +66,7 @@ def _points(text: str, width: int) -> np.ndarray:
 
 def gram_cells(langs: list[str], grams: list[str]) -> np.ndarray:
     """The hash of each n-gram in its language."""
-    out, alike = np.zeros(len(grams), np.uint32), defaultdict(list)
+    out, alike = np.zeros(len(grams), np.uint64), defaultdict(list)
     for i, (lang, gram) in enumerate(zip(langs, grams, strict=True)):
         alike[lang, len(gram)].append(i)
     for (lang, order), at in alike.items():
@@ -273,15 +272,13 @@ class CharacterModel:
 
 def fit(docs: DataFrame) -> CharacterModel:
     """Count all of ``docs`` (``lang``, ``text``) and build the model."""
-    @F.arrow_udf("int")
+    @F.arrow_udf("long")
     def cell(langs: pa.Array, grams: pa.Array) -> pa.Array:
-        return pa.array(gram_cells(langs.to_pylist(), grams.to_pylist()).astype(np.int32))
+        return pa.array(gram_cells(langs.to_pylist(), grams.to_pylist()).view(np.int64))
 
-    rows = (kneser_ney(count_grams(docs)).groupBy(cell("lang", "gram").alias("cell"))
-            .agg(F.max(F.struct("n", "log_p", "backoff")).alias("g"))
-            .select("cell", F.col("g.log_p").cast("float").alias("log_p"), F.col("g.backoff").cast("float").alias("backoff"))
-            .toArrow())
-    cells = rows["cell"].to_numpy().astype(np.uint32)
+    rows = kneser_ney(count_grams(docs)).select(
+        cell("lang", "gram").alias("cell"), F.col("log_p").cast("float"), F.col("backoff").cast("float")).toArrow()
+    cells = rows["cell"].to_numpy().view(np.uint64)
     order = np.argsort(cells)
     return CharacterModel(cells[order], rows["log_p"].to_numpy()[order], rows["backoff"].to_numpy()[order])
 
