@@ -7,7 +7,7 @@ Parquet before the next one starts. All but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import packing, perplexity, secrets, similarity_join, toxicity
@@ -37,15 +37,8 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies, once.
-
-    Rows without an id cannot be told apart by it and all stay.
-    """
-    chosen = similarity_join.join_similar(docs).select(F.col("class_id").alias("doc_id")).distinct()
-    kept = docs.join(chosen, "doc_id", "left_semi")
-    place = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    once = kept.withColumn("__place", F.row_number().over(place)).where("__place = 1").select(*docs.columns)
-    return once.unionByName(docs.where("doc_id is null"))
+    """Keep one document of each class of near copies, whether or not its rows have ids."""
+    return similarity_join.keep_one_of_similar(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -134,14 +134,8 @@ def _compare(group: pa.Table) -> pa.Table:
     return pa.table({"set_id": ids, "links": linked @ copies, "meets": ids[place]})
 
 
-def join_similar(docs: DataFrame) -> DataFrame:
-    """``doc_id, class_id, n_links`` for each row of ``docs`` (``doc_id``, ``text``).
-
-    ``n_links`` is the number of other rows whose shingle sets are alike; ``class_id`` the smallest
-    ``doc_id`` among all rows connected by links. Texts without words are copies
-    of each other. Rows without an id take part, and are passed over for ``class_id``
-    unless the class has no other.
-    """
+def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The set of each row of ``docs``; and each set's smallest ``doc_id``, number of links, and ``component`` of connected sets."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "similarity")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -178,6 +172,32 @@ def join_similar(docs: DataFrame) -> DataFrame:
             .join(classes.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
             .select("set_id", "doc_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                     F.coalesce("component", "set_id").alias("component")))
+    return signed, sets
+
+
+def join_similar(docs: DataFrame) -> DataFrame:
+    """``doc_id, class_id, n_links`` for each row of ``docs`` (``doc_id``, ``text``).
+
+    ``n_links`` is the number of other rows whose shingle sets are alike; ``class_id`` the smallest
+    ``doc_id`` among all rows connected by links. Texts without words are copies
+    of each other. Rows without an id take part, and are passed over for ``class_id``
+    unless the class has no other.
+    """
+    signed, sets = _linked(docs)
     named = sets.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return signed.select("doc_id", "set_id").join(sets.drop("doc_id").join(named, "component"), "set_id").select(
         "doc_id", "class_id", "n_links")
+
+
+def keep_one_of_similar(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each class of near copies: one with the smallest ``doc_id``, or any if none has an id."""
+    @F.arrow_udf("long")
+    def set_of(texts: pa.Array) -> pa.Array:
+        return pa.array([set_number(shingles(t)) for t in texts.to_pylist()], pa.int64())
+
+    _, sets = _linked(docs)
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "set_id")).alias("least")
+    chosen = sets.groupBy("component").agg(least).select(F.col("least.set_id").alias("__set"), F.col("least.doc_id").alias("__id"))
+    rows = docs.withColumns({"__set": set_of("text"), "__own": F.col("doc_id").cast("long")})
+    kept = rows.join(chosen.withColumnRenamed("__set", "__chosen"), F.expr("__set = __chosen and __own <=> __id"), "left_semi")
+    return kept.dropDuplicates(["__set"]).select(*docs.columns)
