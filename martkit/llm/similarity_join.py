@@ -1,13 +1,12 @@
 """Join texts whose sets of five-word shingles are alike (Jaccard similarity of 0.8 or more).
 
 A text's MinHash signature is a row of values that equal another text's at the
-rate of their similarity. An LSH forest keeps several tries of signatures;
-texts under one node share a prefix of their signature in that trie. Long
-prefixes give few false candidates but miss pairs, so the prefix is shortened
-from ``LONGEST`` until a pair at the threshold meets in some trie with the target recall.
+rate of their similarity. It is cut into bands, and texts that have a whole band in common are
+candidates. Long bands give few false candidates but miss pairs, so a band is as long as it can
+be while a pair at the threshold still meets in some band with the target recall.
 
 Equal sets are joined first and count as one text with copies. Sets that
-meet in the forest, directly or through others, form a cluster; each cluster's sets are
+meet in a band, directly or through others, form a cluster; each cluster's sets are
 then compared exactly, in pairs of blocks of bounded size, by a product of shingle
 incidence matrices. Blocks report each set's number of links and a spanning forest of
 them, so no list of all pairs is ever made, however large a group of near copies is.
@@ -28,16 +27,16 @@ from martkit.session import new_work_dir
 
 WORDS = 5
 SIMILARITY = 0.8
-TREES, LONGEST, RECALL = 24, 8, 0.9999
+BANDS, LONGEST, RECALL = 24, 8, 0.9999
 #: Sets in a block of the exact comparison; a task holds two blocks at a time.
 BLOCK = 512
-MULTIPLIERS, OFFSETS = np.random.default_rng(5).integers(1, 1 << 63, (2, TREES, LONGEST), dtype=np.uint64)
+MULTIPLIERS, OFFSETS = np.random.default_rng(5).integers(1, 1 << 63, (2, BANDS, LONGEST), dtype=np.uint64)
 
 
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """The longest prefix at which pairs of this similarity still meet in some trie with this recall."""
+def band_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """The longest band at which pairs of this similarity still meet in some band with this recall."""
     length = LONGEST
-    while length > 1 and 1 - (1 - similarity ** length) ** TREES < recall:
+    while length > 1 and 1 - (1 - similarity ** length) ** BANDS < recall:
         length -= 1
     return length
 
@@ -60,15 +59,15 @@ def set_number(runs: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(runs.tobytes()) - (1 << 63)
 
 
-def trie_nodes(runs: np.ndarray, length: int) -> np.ndarray:
-    """For each trie a number that stands for the first ``length`` values of the signature there."""
+def band_numbers(runs: np.ndarray, length: int) -> np.ndarray:
+    """For each band a number that stands for its ``length`` values."""
     a, b = (x[:, :length].reshape(-1, 1) for x in (MULTIPLIERS | np.uint64(1), OFFSETS))
     least = np.full(len(a), ~np.uint64(0))
     for i in range(0, len(runs), 512):
         mixed = runs[None, i:i + 512] * a + b
         least = np.minimum(least, (mixed ^ mixed >> np.uint64(32)).min(1))
-    nodes = np.arange(1, TREES + 1, dtype=np.uint64)
-    for values in least.reshape(TREES, length).T:
+    nodes = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for values in least.reshape(BANDS, length).T:
         nodes = (nodes ^ values) * np.uint64(0xBF58476D1CE4E5B9)
         nodes ^= nodes >> np.uint64(31)
     return nodes.view(np.int64)
@@ -80,7 +79,7 @@ def _signatures(length: int):
             sets = [shingles(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([set_number(s) for s in sets], pa.int64()),
-                 pa.array([trie_nodes(s, length) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
+                 pa.array([band_numbers(s, length) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "set_id", "nodes"])
     return sign
 
@@ -143,11 +142,11 @@ def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(docs.mapInArrow(_signatures(prefix_length()), "doc_id long, set_id long, nodes array<long>"), "signed")
+    signed = stored(docs.mapInArrow(_signatures(band_length()), "doc_id long, set_id long, nodes array<long>"), "signed")
     sets = stored(signed.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")), "sets")
 
     under = signed.select("set_id", "nodes").dropDuplicates(["set_id"]).select("set_id", F.explode("nodes").alias("node"))
-    under = stored(under, "forest")
+    under = stored(under, "bands")
     shared = under.groupBy("node").agg(F.min("set_id").alias("src"), F.max("set_id").alias("last")).where("src < last")
     edges = stored(under.join(shared, "node").where("set_id > src").select("src", F.col("set_id").alias("dst")).distinct(),
                    "candidates")
