@@ -69,25 +69,33 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     raise RuntimeError(f"scores still changed by {change} after {done} rounds")
 
 
+def _directed(edges: DataFrame) -> DataFrame:
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
+
+
+def _star_round(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest one, then its smaller neighbours and itself to the smallest of those."""
+    ways = _directed(edges)
+    least = ways.groupBy("src").agg(F.least("src", F.min("dst")).alias("to"))
+    larger = ways.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("to").alias("dst")).distinct()
+    least = larger.groupBy("src").agg(F.min("dst").alias("to"))
+    smaller = larger.join(least, "src").select(F.inline(F.array(
+        F.struct(F.col("dst").alias("src"), F.col("to").alias("dst")), F.struct("src", F.col("to").alias("dst")))))
+    return smaller.where("src != dst").distinct()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest node id of each node's connected component, by min-label propagation.
+    """Smallest node id of each node's connected component: ``(node, component)``.
 
-    ``edges`` has ``src`` and ``dst`` and is read as undirected. Each round a
-    node takes the smallest label among itself and its neighbours; rounds run
-    until no label changes (at most the graph diameter). Returns
-    ``(node, component)``.
+    ``edges`` has ``src`` and ``dst`` and is read as undirected. Each round contracts the graph: nodes
+    hand their neighbours over to the smallest one that they know, until every component is a
+    star around its smallest node. Distances shrink by a factor each round, so a chain of a
+    thousand nodes takes about ten rounds. Edges never grow in number.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    links = _cut(both.where(F.col("src") != F.col("dst")))
-    labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    while True:
-        offered = (links.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy("dst").agg(F.min("component").alias("offer")))
-        nxt = _cut(labels.join(offered.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("moved")))
-        moved = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.select("node", "component")
-        if moved == 0:
-            return labels
+    links = _cut(edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    content, before = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("src", "dst").cast("long"))], None
+    while (now := links.agg(*content).collect()[0])[0] and now != before:
+        links, before = _cut(_star_round(links)), now
+    return nodes.select("node").distinct().join(links.select(F.col("src").alias("node"), "dst"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators import dedupe
+from martkit.session import new_work_dir
 
 
 def interpolate_linear(df: DataFrame, cols: Sequence[str], order_by: str,
@@ -138,3 +139,30 @@ def dense_ids(df: DataFrame, order_by: Sequence[str], bucket: Column, super_buck
         "__first", F.col("__off") + F.coalesce(F.sum(c).over(before), F.lit(0)) + 1)
     expanded = dedupe.expand_counts(ranged.select(*cols, "__first", c), c, "__i")
     return expanded.select(*cols, (F.col("__first") + F.col("__i")).alias(id_col))
+
+
+def in_ranges(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """``df`` in ``order_by`` order, cut into ranges that lie in tasks of their own: ``__range`` and, inside each, ``__place`` from 0.
+
+    The rows are stored sorted, so that every later pass finds the same borders
+    (Spark draws them from a sample that differs from run to run). Rows equal in ``order_by`` share a range.
+    """
+    path = f"{new_work_dir(df.sparkSession, 'ranges')}/rows"
+    (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+     .withColumn("__at", F.monotonically_increasing_id()).write.parquet(path))
+    stored = df.sparkSession.read.parquet(path)
+    return stored.withColumns({"__range": F.shiftright("__at", 33), "__place": F.col("__at").bitwiseAND((1 << 33) - 1)}).drop("__at")
+
+
+def number_rows(df: DataFrame, order_by: Sequence[Column], id_col: str) -> DataFrame:
+    """Number rows from 1 without gaps in ``order_by`` order; ranges of rows are sorted side by side.
+
+    Only the sizes of the ranges, one row each, are added up in one place.
+    For rows that may hold large groups of equals, see ``dense_ids``.
+    """
+    ranged = in_ranges(df, order_by)
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    return ranged.join(sizes, "__range").withColumn(id_col, F.col("__before") + F.col("__place") + 1).drop(
+        "__range", "__place", "__before")
