@@ -18,8 +18,8 @@ import numpy as np
 ID = np.dtype("<u4")
 #: Words longer than this are not remembered once their batch is done.
 LONGEST_WORD = 64
-#: Remembered words per Python worker, about 220 bytes each; beyond that it starts afresh.
-MOST_WORDS = 1_000_000
+#: Remembered words per Python worker, at most 350 bytes each and mostly about 220; beyond that it starts afresh.
+MOST_WORDS = 600_000
 
 
 class _Words(dict):
@@ -93,13 +93,12 @@ def _chunks(words: list[str]) -> list[str]:
 def json_encoder(path: str) -> WordwiseEncoder:
     """An encoder for a byte-level tokenizer file of the ``tokenizers`` library.
 
-    Special tokens are not added, and their names in a text are ordinary text.
+    Special tokens are not added. Where a text holds the name of one, it gets that token's id, as the library does.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     opens_word = np.zeros(tokenizer.get_vocab_size(), bool)
     # "Ġ" stands for a space in such vocabularies.
     opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True

@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.session import new_work_dir
@@ -40,6 +40,35 @@ def assign_files(pages: DataFrame, folder: str, files: int) -> DataFrame:
     return pages.sparkSession.read.parquet(folder)
 
 
+def _record(html: Column, date: str) -> Column:
+    """A page as a WARC record, without the line breaks that end it."""
+    name = F.regexp_replace(F.md5(F.concat_ws("\n", F.col("page_id").cast("string"), "url")),
+                            "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    address = F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", ""))
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), F.lit("WARC-Type: resource"),
+                       F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), name, F.lit(">")), F.lit(f"WARC-Date: {date}"),
+                       address, F.lit("Content-Type: text/html; charset=utf-8"),
+                       F.concat(F.lit("Content-Length: "), F.octet_length(html)))
+    return F.concat(head, F.lit(END), html)
+
+
+def write_replicas(pages: DataFrame, folder: str, date: str, files: int, bodies: dict[str, Column]) -> dict[str, str]:
+    """Write several replicas of an archive at once; return the folder of each.
+
+    ``bodies`` names the replicas and the page body that each holds. Pages are dealt out and sorted once, and each task writes
+    its file of every replica, so the replicas agree in which file and in what order their records are.
+    Otherwise as ``write_archive``.
+    """
+    order = ["page_id", "url", F.xxhash64("html")]
+    dealt = pages.select("page_id", "url", "html").repartitionByRange(files, *order)
+    copies = F.array(*[F.struct(F.lit(k).alias("replica"), _record(F.coalesce(body, F.lit("")), date).alias("value"))
+                       for k, body in bodies.items()])
+    keyed = dealt.select(*[F.expr("page_id").alias("a"), F.expr("url").alias("b"), F.xxhash64("html").alias("c")], F.explode(copies).alias("x"))
+    (keyed.select("a", "b", "c", "x.*").sortWithinPartitions("replica", "a", "b", "c").select("replica", "value")
+     .write.partitionBy("replica").text(folder, lineSep=END))
+    return {name: f"{folder}/replica={name}" for name in bodies}
+
+
 def write_archive(pages: DataFrame, folder: str, date: str, files: int) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as ``files`` WARC files, in order of ``page_id``.
 
@@ -51,19 +80,12 @@ def write_archive(pages: DataFrame, folder: str, date: str, files: int) -> None:
     address are dropped. ``date`` is written as given (``2024-01-01T00:00:00Z``).
     Equal ids are ordered by address and content.
     """
-    html, order = F.coalesce("html", F.lit("")), ["page_id", "url", F.xxhash64("html")]
-    address = F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", ""))
-    name = F.regexp_replace(F.md5(F.concat_ws("\n", F.col("page_id").cast("string"), "url")),
-                            "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
-    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), F.lit("WARC-Type: resource"),
-                       F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), name, F.lit(">")), F.lit(f"WARC-Date: {date}"),
-                       address, F.lit("Content-Type: text/html; charset=utf-8"),
-                       F.concat(F.lit("Content-Length: "), F.octet_length(html)))
+    order = ["page_id", "url", F.xxhash64("html")]
     if {"file", "place"} <= set(pages.columns):
         dealt = pages.select("page_id", "url", "html", "file", "place").repartitionById(files, "file").sortWithinPartitions("place")
     else:
         dealt = pages.select("page_id", "url", "html").repartitionByRange(files, *order).sortWithinPartitions(*order)
-    dealt.select(F.concat(head, F.lit(END), html)).write.text(folder, lineSep=END)
+    dealt.select(_record(F.coalesce("html", F.lit("")), date)).write.text(folder, lineSep=END)
 
 
 def records(content: bytes) -> Iterator[tuple[int, int, str | None]]:

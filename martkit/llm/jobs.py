@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (byte_pairs, licenses, neighbours, packing, perplexity, secrets, similarity_join, token_records,
-                         toxicity)
+from martkit.llm import (byte_pairs, hard_negatives, licenses, near_duplicates, neighbours, packing, perplexity, resampling, secrets,
+                         similarity_join, token_records, toxicity)
 from martkit.session import new_work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -115,3 +115,19 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it is linked to."""
     return similarity_join.join_similar(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's component of near duplicates, and whether it is the one of them to keep."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def embedding_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth of ``vectors`` (``vec_id``, ``embedding``, ``label``)."""
+    rows = hard_negatives.usable(vectors, "vec_id", "embedding", "label")
+    return hard_negatives.mine(rows.where("id % 50 = 0"), rows)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of each document by its likeness to the benchmark texts, and the tenth drawn by it."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.llm.batches import parts
 from martkit.session import new_work_dir
 
 ORDER = 5
@@ -128,7 +129,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
             names=["lang", "gram", "n"])
 
-    for batch in batches:
+    for batch in parts(batches):
         texts: dict[str, list[list[bytes]]] = defaultdict(list)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
             if words := (text or "").encode().split():
@@ -305,12 +306,16 @@ def with_statistics(docs: DataFrame, model: CharacterModel, name: str = "quality
 
     Words are runs of characters other than space and U+0009 to U+000D. A text
     without words, or a missing one, has zeros and no perplexity; a missing
-    language is a language of its own.
+    language is a language of its own. An existing column ``name`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(f"struct<{STATISTICS.replace(' long', ': long')}, log_perplexity: double>")
     def statistics(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([langs, texts], ["lang", "text"])
+        return pa.concat_arrays([measured(part["lang"], part["text"]) for part in parts([batch])])
+
+    def measured(langs: pa.Array, texts: pa.Array) -> pa.Array:
         langs, texts = [x or "" for x in langs.to_pylist()], [x or "" for x in texts.to_pylist()]
         rows: list[tuple] = [()] * len(texts)
         for lang in set(langs):

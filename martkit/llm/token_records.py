@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.llm.batches import parts
 from martkit.llm.encoding import ID, json_encoder
 
 HEAD = struct.Struct("<QI")
@@ -96,10 +97,12 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     """
     @F.arrow_udf("binary")
     def framed(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
-        end = np.array([end_id], ID).tobytes()
-        encoded = json_encoder(tokenizer).encode(texts.to_pylist())
-        return pa.array([frame(i, np.frombuffer(ids + end, ID))
-                         for i, ids in zip(doc_ids.to_pylist(), encoded, strict=True)], pa.binary())
+        end, encoder, frames = np.array([end_id], ID).tobytes(), json_encoder(tokenizer), []
+        for part in parts([pa.RecordBatch.from_arrays([doc_ids, texts], ["doc_id", "text"])]):
+            encoded = encoder.encode(part["text"].to_pylist())
+            frames.append(pa.array([frame(i, np.frombuffer(ids + end, ID))
+                                    for i, ids in zip(part["doc_id"].to_pylist(), encoded, strict=True)], pa.binary()))
+        return pa.concat_arrays(frames)
 
     order = ["doc_id", F.xxhash64("text")]
     (docs.select(F.col("doc_id").cast("long"), "text")
@@ -130,9 +133,10 @@ def write_index(spark: SparkSession, folder: str, index: str) -> None:
 def sequence_starts(index: DataFrame) -> DataFrame:
     """``index`` with ``start``: the tokens of all records before this one, over all files in order.
 
-    Only the files' totals, one row each, are put in order in one place.
+    Files are in order of their part numbers. Only the files' totals, one row each, are put in order in one place.
     """
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
+    earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens")).select(
         "file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     return index.join(files, "file").withColumn("start", F.col("before") + F.col("start_in_file")).drop("before")

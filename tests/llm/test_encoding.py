@@ -19,7 +19,6 @@ from martkit.llm.jobs import tokenizer_file
 
 JSON, RANKS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_multi_50k.tiktoken")
 LIBRARY = Tokenizer.from_file(JSON)
-LIBRARY.encode_special_tokens = True
 TEXTS = st.lists(st.sampled_from(list(" \n\t\x1c aab'1,.é🙂") + ["the", " and", "<|endoftext|>"]), max_size=40).map("".join)
 # Texts made up for the tests: missing, empty, white space only, repeated, long.
 ODD = [(1, None), (2, ""), (3, "  \n "), (4, "a b  c"), (4, "a b  c"), (None, "no id"), (5, "word " * 9000)]
@@ -118,3 +117,9 @@ def test_packed_pieces_make_up_their_documents(spark, scratch):
 def test_empty_table_gives_no_records(spark, scratch):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pieces(empty, JSON, 0, 64).count() == 0
+
+
+def test_files_are_in_order_of_their_numbers(spark):
+    index = spark.createDataFrame([("/x/part-100000-a.txt", 5, 0), ("/x/part-99999-a.txt", 3, 0), ("/x/part-99999-a.txt", 4, 3)],
+                                  "file string, n_tokens long, start_in_file long")
+    assert sorted((r.n_tokens, r.start) for r in token_records.sequence_starts(index).collect()) == [(3, 0), (4, 3), (5, 7)]
