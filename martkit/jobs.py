@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import profile
-from martkit.plans import (estimates, fleet, incremental, mart, models, network, quality, refresh,
+from martkit.plans import (catalog, estimates, fleet, incremental, mart, models, network, quality, refresh,
                            rentals, reports, students)
 from martkit.session import new_work_dir
 from martkit.sources import csv, specs
@@ -336,6 +336,11 @@ def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.station_daily_net_flow(clean_trip_rows(spark, tables_dir))
 
 
+def nearest_docks(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` nearest other docks of each dock, to send riders on when it is empty or full."""
+    return fleet.nearest_docks(dim_station(spark, tables_dir), k)
+
+
 def bike_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, ride time, active days and first and last use per bike."""
     return fleet.bike_usage(clean_trip_rows(spark, tables_dir))
@@ -386,6 +391,13 @@ def build_rental_mart(spark: SparkSession, tables_dir: str, target: str | None =
                                   raw(spark, tables_dir, "weather_raw"), target)
 
 
+def publish_rental_catalog(spark: SparkSession, tables_dir: str, database: str = catalog.DATABASE,
+                           root: str | None = None) -> DataFrame:
+    """Publish the mart as named tables with lasting report views; return the views as another session reads them."""
+    catalog.publish_rental_catalog(spark, raw(spark, tables_dir, "trip_raw"), raw(spark, tables_dir, "weather_raw"), database, root)
+    return catalog.read_reports(spark.newSession(), database)
+
+
 # ---------------------------------------------------------------- estimates and network
 
 def approx_distinct_bikes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,9 +496,12 @@ def dock_imbalance_alerts(spark: SparkSession, tables_dir: str, threshold: int =
 
 
 def restate_monthly_trips(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """How each delivery changes the monthly trip figures that it touches; ``target`` keeps the current figures."""
+    """How each delivery changes the monthly trip figures that it touches.
+
+    ``target`` keeps the current figures and those of every delivery so far; a file delivered again replaces its own.
+    """
     target = target or new_work_dir(spark, "monthly_trips")
-    fleet.monthly_trips(clean_trip_rows(spark, tables_dir)).write.mode("overwrite").parquet(f"{target}/deliveries")
+    fleet.store_deliveries(fleet.monthly_trips(clean_trip_rows(spark, tables_dir)), f"{target}/deliveries")
     changes = fleet.monthly_restatements(spark.read.parquet(f"{target}/deliveries"))
     fleet.current_months(changes).write.mode("overwrite").parquet(f"{target}/current")
     return changes

@@ -28,7 +28,7 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], order_by: str,
     The previous anchor comes from an ascending running frame and the next from
     a descending one, so each series costs two sorts and no quadratic frame.
     One series occupies one task; it should be of calendar size (a daily record
-    per station), and many series run in parallel.
+    per station), and many series run in parallel. ``interpolate_long_series`` spreads a series over tasks.
     """
     pos = "__pos"
     part = list(partition_by)
@@ -43,16 +43,44 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], order_by: str,
         anchors[f"__prev_{c}"] = F.last(anchor, ignorenulls=True).over(fwd)
         anchors[f"__next_{c}"] = F.last(anchor, ignorenulls=True).over(bwd)
     out = out.withColumns(anchors)
-    filled = {}
-    for c in cols:
-        prev, nxt = F.col(f"__prev_{c}"), F.col(f"__next_{c}")
-        vp, p, vn, n = prev["v"], prev["p"], nxt["v"], nxt["p"]
-        line = vp + (vn - vp) * (F.col(pos) - p) / (n - p)
-        filled[c] = (F.when(F.col(c).isNotNull(), F.col(c))
-                     .when(prev.isNull(), F.lit(None))
-                     .when(nxt.isNull(), vp)
-                     .otherwise(line))
-    return out.withColumns(filled).drop(pos, *anchors.keys())
+    return out.withColumns({c: _on_line(c, pos, F.col(f"__prev_{c}"), F.col(f"__next_{c}")) for c in cols}).drop(pos, *anchors.keys())
+
+
+def _on_line(c: str, pos: str, prev: Column, nxt: Column) -> Column:
+    """Column ``c``, with nulls filled from the known values before and after, each with its position."""
+    vp, p, vn, n = prev["v"], prev["p"], nxt["v"], nxt["p"]
+    return (F.when(F.col(c).isNotNull(), F.col(c))
+            .when(prev.isNull(), F.lit(None))
+            .when(nxt.isNull(), vp)
+            .otherwise(vp + (vn - vp) * (F.col(pos) - p) / (n - p)))
+
+
+def interpolate_long_series(df: DataFrame, cols: Sequence[str], order_by: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``interpolate_linear`` for series of any length, such as readings by the second.
+
+    Rows are sorted in ranges that lie in tasks of their own. The last and first known values of each range, a
+    row each, are carried to the ranges after and before it; with them, every range fills its gaps by itself.
+    """
+    series = F.struct(F.lit(0).alias("all"), *partition_by)
+    ranged = _with_position(in_ranges(df.withColumn("__series", series), [F.col("__series"), F.col(order_by)]), "__pos")
+
+    def known(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("p"), F.col(c).alias("v")))
+
+    edges = ranged.groupBy(F.col("__series").alias("__s"), F.col("__range").alias("__r")).agg(
+        *[f(known(c)).alias(f"__{name}_{c}") for c in cols for name, f in (("last", F.max), ("first", F.min))])
+    ranges = Window.partitionBy("__s").orderBy("__r")
+    before, after = ranges.rowsBetween(Window.unboundedPreceding, -1), ranges.rowsBetween(1, Window.unboundedFollowing)
+    edges = edges.select("__s", "__r", *[x for c in cols for x in (
+        F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__before_{c}"),
+        F.first(f"__first_{c}", ignorenulls=True).over(after).alias(f"__after_{c}"))])
+    out = ranged.join(edges, (F.col("__series") == F.col("__s")) & (F.col("__range") == F.col("__r")))
+    rows = Window.partitionBy("__series", "__range")
+    up, down = (rows.orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.col("__pos"), F.col("__pos").desc()))
+    near = {f"__{name}_{c}": F.coalesce(F.last(known(c), ignorenulls=True).over(w), F.col(f"__{carried}_{c}"))
+            for c in cols for name, w, carried in (("prev", up, "before"), ("next", down, "after"))}
+    return out.withColumns(near).withColumns(
+        {c: _on_line(c, "__pos", F.col(f"__prev_{c}"), F.col(f"__next_{c}")) for c in cols}).select(*df.columns)
 
 
 def equal_count_bands(df: DataFrame, n: int, order_by: Sequence[Column], band_col: str) -> DataFrame:
@@ -160,9 +188,13 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], id_col: str) -> DataF
     Only the sizes of the ranges, one row each, are added up in one place.
     For rows that may hold large groups of equals, see ``dense_ids``.
     """
-    ranged = in_ranges(df, order_by)
+    return _with_position(in_ranges(df, order_by), id_col).drop("__range")
+
+
+def _with_position(ranged: DataFrame, id_col: str) -> DataFrame:
+    """Replace each row's place in its range by its place, from 1, among all rows."""
     earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
         "__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
     return ranged.join(sizes, "__range").withColumn(id_col, F.col("__before") + F.col("__place") + 1).drop(
-        "__range", "__place", "__before")
+        "__place", "__before")

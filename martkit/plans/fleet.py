@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import calendar as cal
+from martkit.operators import spatial
 from martkit.plans import rentals
 
 
@@ -216,6 +217,18 @@ def monthly_trips(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips_added"), F.sum("trip_duration").alias("seconds"))
 
 
+def store_deliveries(months: DataFrame, path: str) -> None:
+    """Keep what each delivery holds of each month; only the files in ``months`` replace what is stored of them."""
+    name = F.concat(F.lit("file-"), F.md5(F.coalesce("source_file", F.lit(""))))
+    (months.withColumn("delivery", name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("delivery").parquet(path))
+
+
+def nearest_docks(stations: DataFrame, k: int = 3) -> DataFrame:
+    """``station_id, rank, neighbour_id, distance_m``: the ``k`` nearest other docks of each dock with a valid position."""
+    return spatial.nearest_places(stations, k).withColumnRenamed("id", "station_id")
+
+
 def monthly_restatements(deliveries: DataFrame) -> DataFrame:
     """Each month's trips and mean duration before and after each delivery that touches it, in order of file name."""
     earlier = Window.partitionBy("month_start").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
@@ -381,3 +394,14 @@ FROM (SELECT t.*, CASE WHEN w.precipitation > 0 THEN 'Precipitation'
       FROM t JOIN w ON CAST(t.start_time AS DATE) = w.date)
 WHERE prec IS NOT NULL GROUP BY 1
 """)
+
+NEAREST_DOCKS_SQL = f"""
+WITH s AS (SELECT * FROM ({rentals.DIM_STATION_SQL}) WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (SELECT a.id AS station_id, b.id AS neighbour_id, 2 * 6371000.0 * asin(sqrt(least(1.0,
+        pow(sin(radians(a.latitude - b.latitude) / 2), 2) + cos(radians(a.latitude)) * cos(radians(b.latitude))
+        * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) AS distance_m
+      FROM s a JOIN s b ON a.id <> b.id)
+SELECT station_id, rank, neighbour_id, distance_m FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY distance_m, neighbour_id) AS INTEGER) AS rank FROM d)
+WHERE rank <= 3
+"""
