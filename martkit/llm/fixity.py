@@ -9,6 +9,7 @@ until the damaged records are found.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from martkit.session import new_work_dir
 
 END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"
 NEXT_RECORD = b"\r\n\r\nWARC/1."
 #: A node covers 2 to this power as much as each of its children; records are gathered by ranges of 64 KiB first.
 FANOUT_BITS, RANGE_BITS = 8, 16
@@ -52,20 +54,21 @@ def _record(html: Column, date: str) -> Column:
     return F.concat(head, F.lit(END), html)
 
 
-def write_replicas(pages: DataFrame, folder: str, date: str, files: int, bodies: dict[str, Column]) -> dict[str, str]:
+def write_replicas(pages: DataFrame, folder: str, date: str, files: int, bodies: dict[str, Column],
+                   compression: str = "gzip") -> dict[str, str]:
     """Write several replicas of an archive at once; return the folder of each.
 
     ``bodies`` names the replicas and the page body that each holds. Pages are dealt out and sorted once, and each task writes
     its file of every replica, so the replicas agree in which file and in what order their records are.
-    Otherwise as ``write_archive``.
+    Files are compressed by gzip, or not at all with "none"; audits take either. Otherwise as ``write_archive``.
     """
     order = ["page_id", "url", F.xxhash64("html")]
     dealt = pages.select("page_id", "url", "html").repartitionByRange(files, *order)
     copies = F.array(*[F.struct(F.lit(k).alias("replica"), _record(F.coalesce(body, F.lit("")), date).alias("value"))
                        for k, body in bodies.items()])
-    keyed = dealt.select(*[F.expr("page_id").alias("a"), F.expr("url").alias("b"), F.xxhash64("html").alias("c")], F.explode(copies).alias("x"))
+    keyed = dealt.select(F.col("page_id").alias("a"), F.col("url").alias("b"), F.xxhash64("html").alias("c"), F.explode(copies).alias("x"))
     (keyed.select("a", "b", "c", "x.*").sortWithinPartitions("replica", "a", "b", "c").select("replica", "value")
-     .write.partitionBy("replica").text(folder, lineSep=END))
+     .write.partitionBy("replica").text(folder, compression=compression, lineSep=END))
     return {name: f"{folder}/replica={name}" for name in bodies}
 
 
@@ -89,7 +92,7 @@ def write_archive(pages: DataFrame, folder: str, date: str, files: int) -> None:
 
 
 def records(content: bytes) -> Iterator[tuple[int, int, str | None]]:
-    """Offset, length and record id of each record of a file.
+    """Offset, length and record id of each record of a file's uncompressed content.
 
     Where a damaged header gives no right length, the record goes up to the next one's first line.
     """
@@ -111,6 +114,8 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             data = content.as_py()
+            if data.startswith(GZIP):
+                data = gzip.decompress(data)
             file = int(re.search(r"part-(\d+)", path)[1])
             if rows := [(file, at, length, name, hashlib.sha256(data[at:at + length]).hexdigest())
                         for at, length, name in records(data)]:
