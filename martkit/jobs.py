@@ -243,6 +243,11 @@ def type_students_strict(spark: SparkSession, tables_dir: str, target: str | Non
                                           target or new_work_dir(spark, "typed_learners"))
 
 
+def release_anonymous_learners(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Learner figures by path, job, sex and age, with no group of fewer than ``k`` learners."""
+    return students.anonymous_groups(clean_student_rows(spark, tables_dir), k)
+
+
 def resolve_learner_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learner ids that belong to one person, by shared email or by name and birth date."""
     return students.learner_identities(students.clean_students(raw(spark, tables_dir, "students_raw")))
@@ -341,6 +346,11 @@ def nearest_docks(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame
     return fleet.nearest_docks(dim_station(spark, tables_dir), k)
 
 
+def bikes_docked_overnight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes standing at each dock each midnight, and since when."""
+    return fleet.bikes_docked_overnight(clean_trip_rows(spark, tables_dir))
+
+
 def bike_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, ride time, active days and first and last use per bike."""
     return fleet.bike_usage(clean_trip_rows(spark, tables_dir))

@@ -229,6 +229,30 @@ def nearest_docks(stations: DataFrame, k: int = 3) -> DataFrame:
     return spatial.nearest_places(stations, k).withColumnRenamed("id", "station_id")
 
 
+def bikes_docked_overnight(trips: DataFrame) -> DataFrame:
+    """``date, station_id, bikes, standing_since``: where the fleet stands at 00:00 of each date on which a trip starts.
+
+    A bike stands at the dock of its last finished trip, however long ago, unless it is under way. Trips that stop
+    before they start, or lack a time, are left out. Only a bike's last trip of each day can matter at midnight, so its history is
+    first reduced to one row a day.
+    """
+    def next_midnight(c: str):
+        return F.to_date(F.expr(f"{c} + interval 86399 seconds"))
+
+    rides = trips.where("stop_time >= start_time").select("bike_id", "start_time", "stop_time", "end_station_id")
+    dates = rides.select(F.to_date("start_time").alias("date")).distinct()
+    last = rides.groupBy("bike_id", next_midnight("stop_time").alias("from")).agg(
+        F.max(F.struct("stop_time", "start_time", "end_station_id")).alias("trip"))
+    until = F.lead("from").over(Window.partitionBy("bike_id").orderBy("from"))
+    end = F.lit(dates.agg(F.max("date")).collect()[0][0]).cast("date")
+    stays = last.select("bike_id", F.col("trip.end_station_id").alias("station_id"), F.col("trip.stop_time").alias("since"), "from", F.coalesce(F.date_sub(until, 1), end).alias("to")).where("`from` <= `to`")
+    nights = stays.select("bike_id", "station_id", "since", F.explode(F.sequence("from", "to")).alias("date")).join(dates, "date")
+    away = rides.select("bike_id", next_midnight("start_time").alias("from"), F.to_date(F.expr("stop_time - interval 1 second")).alias("to")).where(
+        "`from` <= `to`").select("bike_id", F.explode(F.sequence("from", "to")).alias("date")).distinct()
+    return nights.join(away, ["bike_id", "date"], "left_anti").groupBy("date", "station_id").agg(
+        F.count(F.lit(1)).alias("bikes"), F.min("since").alias("standing_since"))
+
+
 def monthly_restatements(deliveries: DataFrame) -> DataFrame:
     """Each month's trips and mean duration before and after each delivery that touches it, in order of file name."""
     earlier = Window.partitionBy("month_start").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
@@ -405,3 +429,13 @@ SELECT station_id, rank, neighbour_id, distance_m FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY distance_m, neighbour_id) AS INTEGER) AS rank FROM d)
 WHERE rank <= 3
 """
+
+BIKES_DOCKED_OVERNIGHT_SQL = f"""
+WITH r AS (SELECT DISTINCT bike_id, start_time, stop_time, end_station_id FROM ({rentals.CLEAN_TRIPS_SQL}) WHERE stop_time >= start_time),
+d AS (SELECT DISTINCT CAST(start_time AS DATE) AS date FROM r),
+away AS (SELECT DISTINCT date, bike_id FROM d JOIN r ON start_time <= date AND stop_time > date),
+standing AS (SELECT date, bike_id, max({{'a': stop_time, 'b': start_time, 'c': end_station_id}}) AS trip
+             FROM d JOIN r ON stop_time <= date GROUP BY ALL)
+SELECT date, trip.c AS station_id, count(*) AS bikes, min(trip.a) AS standing_since
+FROM standing ANTI JOIN away USING (date, bike_id) GROUP BY ALL
+"""

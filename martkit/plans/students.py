@@ -16,6 +16,7 @@ from martkit.functions import numbers, text
 from martkit.operators import dedupe, integrity
 from martkit.operators.graph import connected_components
 from martkit.plans.rentals import CLEAN_WEATHER_SQL
+from martkit.session import reliable_checkpoint
 
 CLEAN_COLUMNS = ["uuid", "first_name", "last_name", "dob", "sex", "mailing_address", "email",
                  "job_id", "num_course_taken", "current_career_path_id", "time_spent_hrs"]
@@ -229,6 +230,34 @@ def learner_field_quality(raw: DataFrame) -> DataFrame:
     ])))
 
 
+#: What a released group tells of its learners; the last one is given up first.
+TRAITS = ("current_career_path_id", "job_id", "sex", "birth_decade")
+
+
+def anonymous_groups(clean: DataFrame, k: int = 5) -> DataFrame:
+    """Learner figures for outsiders, in groups of at least ``k``: ``traits_kept``, the traits, ``learners, avg_hours``.
+
+    A learner whose rows differ in a value has none there. Learners in smaller groups lose a trait, the birth
+    decade first, and are grouped anew among themselves; a last group below ``k`` is left out. ``avg_hours`` is
+    the mean of those who have hours, null if they are fewer than ``k``.
+    """
+    values = clean.withColumn("birth_decade", (F.floor(F.year("dob") / 10) * 10).cast("int"))
+    one = [F.when((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)), F.min(c)).alias(c) for c in (*TRAITS, "time_spent_hrs")]
+    people = values.groupBy("uuid").agg(*one)
+    left = reliable_checkpoint(people.groupBy(*TRAITS).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("time_spent_hrs").alias("hours"), F.count("time_spent_hrs").alias("timed")))
+    out = None
+    for kept in range(len(TRAITS), -1, -1):
+        if kept < len(TRAITS):
+            left = left.where(F.col("n") < k).groupBy(*TRAITS[:kept]).agg(*[F.sum(c).alias(c) for c in ("n", "hours", "timed")])
+        lost = [F.lit(None).cast(people.schema[c].dataType).alias(c) for c in TRAITS[kept:]]
+        released = left.where(F.col("n") >= k).select(
+            F.lit(kept).alias("traits_kept"), *TRAITS[:kept], *lost, F.col("n").alias("learners"),
+            F.when(F.col("timed") >= k, F.col("hours") / F.col("timed")).alias("avg_hours"))
+        out = released if out is None else out.unionByName(released)
+    return out
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables computing the same results, for the tests.
 
@@ -362,3 +391,21 @@ LEARNER_FIELD_QUALITY_SQL = "WITH d AS (SELECT *, regexp_extract_all(coalesce(na
         _quality_sql("current_career_path_id", _whole_sql("current_career_path_id")),
         _quality_sql("time_spent_hrs", _decimal_sql("time_spent_hrs")),
     ])
+
+
+def _anonymous_sql(k: int = 5) -> str:
+    """Level by level: groups of ``k`` or more are released, the others go on with a trait less."""
+    one = ", ".join(f"CASE WHEN count({c}) = count(*) AND min({c}) = max({c}) THEN min({c}) END AS {c}" for c in (*TRAITS, "time_spent_hrs"))
+    steps = [f"l4 AS (SELECT {', '.join(TRAITS)}, count(*) AS n, sum(time_spent_hrs) AS hours, count(time_spent_hrs) AS timed "
+             f"FROM (SELECT uuid, {one} FROM (SELECT *, CAST(year(dob) // 10 * 10 AS INTEGER) AS birth_decade FROM ({CLEAN_STUDENTS_SQL})) "
+             "GROUP BY uuid) GROUP BY ALL)"]
+    for kept in (3, 2, 1, 0):
+        traits = "".join(f"{c}, " for c in TRAITS[:kept])
+        steps.append(f"l{kept} AS (SELECT {traits}sum(n) AS n, sum(hours) AS hours, sum(timed) AS timed FROM l{kept + 1} WHERE n < {k} GROUP BY ALL)")
+    released = " UNION ALL ".join(
+        f"SELECT {kept} AS traits_kept, {', '.join(c if i < kept else 'NULL' for i, c in enumerate(TRAITS))}, CAST(n AS BIGINT) AS learners, "
+        f"CASE WHEN timed >= {k} THEN hours / timed END AS avg_hours FROM l{kept} WHERE n >= {k}" for kept in (4, 3, 2, 1, 0))
+    return f"WITH {', '.join(steps)} {released}"
+
+
+RELEASE_ANONYMOUS_LEARNERS_SQL = _anonymous_sql()

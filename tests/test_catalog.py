@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit import jobs
 from martkit.operators import graph, integrity, ordered, profile, spatial
-from martkit.plans import deliveries, fleet, refresh, rentals, reports
+from martkit.plans import deliveries, fleet, refresh, rentals, reports, students
 from martkit.sources import csv, named, publish, specs
 from tests.oracle import assert_same_rows
 
@@ -179,10 +179,15 @@ def test_nearest_places_equal_brute_force_all_round_the_globe(spark):
     assert spatial.nearest_places(df.where("id < 2"), 3).count() == 2 and spatial.nearest_places(df.where("false"), 3).count() == 0
 
 
+CASES = {"nearest_docks": fleet.NEAREST_DOCKS_SQL, "bikes_docked_overnight": fleet.BIKES_DOCKED_OVERNIGHT_SQL,
+         "release_anonymous_learners": students.RELEASE_ANONYMOUS_LEARNERS_SQL}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_nearest_docks_match_reference_sql(spark, data_root, folder):
+def test_job_matches_reference_sql(spark, data_root, name, folder):
     tables = str(data_root / folder)
-    assert_same_rows(jobs.nearest_docks(spark, tables), tables, fleet.NEAREST_DOCKS_SQL)
+    assert_same_rows(getattr(jobs, name)(spark, tables), tables, CASES[name])
 
 
 def test_deliveries_loaded_one_by_one_give_the_same_changes(spark, sf_dir, scratch):
