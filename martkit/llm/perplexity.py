@@ -39,8 +39,10 @@ SHORT = 60
 LEAST_DEVIATION = 0.02
 #: Grams counted in one task before they are handed to Spark.
 MOST_COUNTED = 500_000
-#: Scored words remembered by a Python worker, about 150 bytes each.
-MOST_WORDS = 1_000_000
+#: Scored words of all languages remembered by a Python worker, about 150 bytes each.
+MOST_WORDS = 500_000
+#: Bytes of text worked on at once: texts that share their words' and borders' scores.
+PART_BYTES = 6 << 20
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -118,6 +120,24 @@ def _borders(ends: np.ndarray, texts: list[np.ndarray]) -> tuple[np.ndarray, np.
     return np.lib.stride_tricks.sliding_window_view(points, ORDER, 1), which, counts
 
 
+def _inside(words: list[str], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that lie in a word and the spaces beside it, and how often each word occurs."""
+    points = _points(f" {' '.join(words)} ", 1)[:, 0]
+    if len(points) < ORDER:
+        return np.zeros((0, ORDER), np.uint64), np.zeros(0, np.int64)
+    windows, space = np.lib.stride_tricks.sliding_window_view(points, ORDER), points == ord(" ")
+    at = np.flatnonzero(~np.lib.stride_tricks.sliding_window_view(space, ORDER)[:, 1:-1].any(1))
+    return windows[at], times[np.cumsum(space)[at + 1] - 1]
+
+
+def _add(grams: Counter, windows: np.ndarray, times: np.ndarray) -> None:
+    """Count the n-gram in each row so many times; equal rows are added up first."""
+    _, first, which = np.unique(sum(windows[:, k] * PLACES[k] for k in range(ORDER)), return_index=True, return_inverse=True)
+    joined = windows[first].astype("<u4").tobytes().decode("utf-32-le")
+    for at, n in enumerate(np.bincount(which, times).astype(np.int64).tolist()):
+        grams[joined[at * ORDER:(at + 1) * ORDER]] += n
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, each character with the ``ORDER - 1`` before it."""
     counts: dict[str, Counter] = defaultdict(Counter)
@@ -129,7 +149,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
             names=["lang", "gram", "n"])
 
-    for batch in parts(batches):
+    for batch in parts(batches, PART_BYTES):
         texts: dict[str, list[list[bytes]]] = defaultdict(list)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
             if words := (text or "").encode().split():
@@ -137,15 +157,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in texts.items():
             ids, grams = _WordIds(), counts[lang]
             found, words = ids.of(own), [w.decode() for w in ids.new]
-            for word, n in zip(words, np.bincount(np.concatenate(found))[1:].tolist(), strict=True):
-                word = f" {word} "
-                for end in range(ORDER, len(word) + 1):
-                    grams[word[end - ORDER:end]] += n
+            _add(grams, *_inside(words, np.bincount(np.concatenate(found))[1:]))
             windows, _, times = _borders(np.hstack([START, _ends(words)]), found)
-            joined = windows.reshape(-1, ORDER).astype("<u4").tobytes().decode("utf-32-le")
-            for at, n in enumerate(np.repeat(times, REACH).tolist()):
-                if joined[(at + 1) * ORDER - 1] != EMPTY:
-                    grams[joined[at * ORDER:(at + 1) * ORDER]] += n
+            windows, times = windows.reshape(-1, ORDER), np.repeat(times, REACH)
+            real = windows[:, -1] != ord(EMPTY)
+            _add(grams, windows[real], times[real])
             grams[EMPTY * (ORDER - 1) + " "] += len(own)  # so that the start of a text is a known history
         if sum(map(len, counts.values())) > MOST_COUNTED:
             yield counted()
@@ -250,9 +266,9 @@ class CharacterModel:
 
     def text_scores(self, lang: str, texts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
         """Numbers that stand for the words of each text, and each text's log probability."""
-        ids, inner, ends = self._known.get(lang, (None, None, None))
-        if ids is None or len(ids) > MOST_WORDS:
-            ids, inner, ends = _WordIds(), np.zeros(1), START
+        if sum(len(ids) for ids, *_ in self._known.values()) > MOST_WORDS:
+            self._known.clear()
+        ids, inner, ends = self._known.get(lang) or (_WordIds(), np.zeros(1), START)
         found = ids.of(texts)
         if ids.new:
             new, ids.new = [w.decode() for w in ids.new], []
@@ -313,7 +329,7 @@ def with_statistics(docs: DataFrame, model: CharacterModel, name: str = "quality
     @F.arrow_udf(f"struct<{STATISTICS.replace(' long', ': long')}, log_perplexity: double>")
     def statistics(langs: pa.Array, texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([langs, texts], ["lang", "text"])
-        return pa.concat_arrays([measured(part["lang"], part["text"]) for part in parts([batch])])
+        return pa.concat_arrays([measured(part["lang"], part["text"]) for part in parts([batch], PART_BYTES)])
 
     def measured(langs: pa.Array, texts: pa.Array) -> pa.Array:
         langs, texts = [x or "" for x in langs.to_pylist()], [x or "" for x in texts.to_pylist()]
