@@ -41,6 +41,8 @@ LEAST_DEVIATION = 0.02
 MOST_COUNTED = 500_000
 #: Scored words of all languages remembered by a Python worker, about 150 bytes each.
 MOST_WORDS = 500_000
+#: Word borders whose n-grams are counted at once.
+MOST_BORDERS = 200_000
 #: Bytes of text worked on at once: texts that share their words' and borders' scores.
 PART_BYTES = 6 << 20
 SPACES = " \t\n\v\f\r"
@@ -103,9 +105,9 @@ def _ends(words: list[str]) -> np.ndarray:
 
 
 def _borders(ends: np.ndarray, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-grams that reach across the distinct word borders, which border stands before each word, and how often each occurs.
+    """Characters around each distinct word border, which border stands before each word, and how often each occurs.
 
-    There are ``REACH`` n-grams a border; where a word is too short for one, its last character is ``EMPTY``.
+    ``_across`` takes the n-grams from the characters.
     """
     words, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
     before = np.roll(words, 1)
@@ -115,9 +117,17 @@ def _borders(ends: np.ndarray, texts: list[np.ndarray]) -> tuple[np.ndarray, np.
     short = np.flatnonzero((tails >> np.uint64(42) == ord(EMPTY)) & (before > 0))
     tails[short] = tails[short] & np.uint64((1 << 42) - 1) | ends[0][before[short - 1]] << np.uint64(42) & np.uint64((1 << 63) - 1)
     _, first, which, counts = np.unique(tails * PLACES[0] + heads * PLACES[1], return_index=True, return_inverse=True, return_counts=True)
-    parts = [x[first] >> np.uint64(k) & np.uint64((1 << 21) - 1) for x in (tails, heads) for k in (42, 21, 0)]
-    points = np.stack([*parts[:REACH], np.full(len(first), ord(" "), np.uint64), *parts[REACH:]], 1)
-    return np.lib.stride_tricks.sliding_window_view(points, ORDER, 1), which, counts
+    points = np.full((len(first), 2 * REACH + 1), ord(" "), np.uint32)
+    for k in range(REACH):
+        shift = np.uint64(42 - 21 * k)
+        for packed, column in ((tails, k), (heads, REACH + 1 + k)):
+            points[:, column] = packed[first] >> shift & np.uint64((1 << 21) - 1)
+    return points, which, counts
+
+
+def _across(points: np.ndarray) -> np.ndarray:
+    """The ``REACH`` n-grams across each border; where a word is too short for one, its last character is ``EMPTY``."""
+    return np.lib.stride_tricks.sliding_window_view(points.astype(np.uint64), ORDER, 1).reshape(-1, ORDER)
 
 
 def _inside(words: list[str], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,12 +152,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, each character with the ``ORDER - 1`` before it."""
     counts: dict[str, Counter] = defaultdict(Counter)
 
-    def counted() -> pa.RecordBatch:
-        rows = [(lang, gram, n) for lang, own in counts.items() for gram, n in own.items()]
-        counts.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
-            names=["lang", "gram", "n"])
+    def counted() -> Iterator[pa.RecordBatch]:
+        while counts:
+            lang, own = counts.popitem()
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(own)), pa.array(own, pa.string(), size=len(own)), pa.array(own.values(), pa.int64(), size=len(own))],
+                names=["lang", "gram", "n"])
 
     for batch in parts(batches, PART_BYTES):
         texts: dict[str, list[list[bytes]]] = defaultdict(list)
@@ -158,14 +168,15 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, grams = _WordIds(), counts[lang]
             found, words = ids.of(own), [w.decode() for w in ids.new]
             _add(grams, *_inside(words, np.bincount(np.concatenate(found))[1:]))
-            windows, _, times = _borders(np.hstack([START, _ends(words)]), found)
-            windows, times = windows.reshape(-1, ORDER), np.repeat(times, REACH)
-            real = windows[:, -1] != ord(EMPTY)
-            _add(grams, windows[real], times[real])
+            borders, _, times = _borders(np.hstack([START, _ends(words)]), found)
+            for i in range(0, len(borders), MOST_BORDERS):
+                windows = _across(borders[i:i + MOST_BORDERS])
+                real = windows[:, -1] != ord(EMPTY)
+                _add(grams, windows[real], np.repeat(times[i:i + MOST_BORDERS], REACH)[real])
             grams[EMPTY * (ORDER - 1) + " "] += len(own)  # so that the start of a text is a known history
         if sum(map(len, counts.values())) > MOST_COUNTED:
-            yield counted()
-    yield counted()
+            yield from counted()
+    yield from counted()
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
@@ -277,14 +288,14 @@ class CharacterModel:
         self._known[lang] = ids, inner, ends
         if not any(map(len, found)):
             return found, np.zeros(len(found))
-        windows, which, _ = _borders(ends, found)
-        windows = windows.reshape(-1, ORDER)
-        across = np.zeros(len(windows))
-        real = np.flatnonzero(windows[:, -1] != ord(EMPTY))
-        for i in range(0, len(real), 100_000):
-            across[real[i:i + 100_000]] = self._log_p(lang, windows[real[i:i + 100_000]])
+        borders, which, _ = _borders(ends, found)
+        across = np.zeros(len(borders))
+        for i in range(0, len(borders), 30_000):
+            windows = _across(borders[i:i + 30_000])
+            real = np.flatnonzero(windows[:, -1] != ord(EMPTY))
+            across[i:i + 30_000] = np.bincount(real // REACH, self._log_p(lang, windows[real]), len(windows) // REACH)
         text = np.repeat(np.arange(len(found)), [len(x) for x in found])
-        return found, np.bincount(text, inner[np.concatenate(found)] + across.reshape(-1, REACH).sum(1)[which], len(found))
+        return found, np.bincount(text, inner[np.concatenate(found)] + across[which], len(found))
 
 
 def fit(docs: DataFrame) -> CharacterModel:
