@@ -4,7 +4,7 @@ For each language, Spark counts the character n-grams of all texts in the corpus
 and the counts are smoothed by the modified Kneser-Ney method. The history of a
 character runs across word borders, so the order of words counts. Only the first characters of a word
 depend on the word before, and on its last characters alone, so a task scores the rest of each distinct
-word once, and each distinct border once a batch. The model
+word once a part of a batch, and each distinct border too. The model
 is kept as a sorted array of 64-bit n-gram hashes with their probabilities and back-off weights, 16 bytes
 an entry. It has an entry for every n-gram counted; at that width, n-grams hardly ever share a hash, and unseen ones
 hardly ever meet one.
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,6 @@ SHORT = 60
 LEAST_DEVIATION = 0.02
 #: Grams counted in one task before they are handed to Spark.
 MOST_COUNTED = 500_000
-#: Scored words of all languages remembered by a Python worker, about 150 bytes each.
-MOST_WORDS = 500_000
 #: Word borders whose n-grams are counted at once.
 MOST_BORDERS = 200_000
 #: Bytes of text worked on at once: texts that share their words' and borders' scores.
@@ -79,19 +78,14 @@ def gram_cells(langs: list[str], grams: list[str]) -> np.ndarray:
     return out
 
 
-class _WordIds(dict):
-    """Numbers words from 1; 0 stands for the start of a text."""
-
-    def __init__(self):
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        self[word] = out = len(self) + 1
-        return out
-
-    def of(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        return [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
+def _words(texts: pa.Array) -> tuple[list[np.ndarray], list[str]]:
+    """The words of each text as numbers from 1, and the distinct words; 0 stands for the start of a text."""
+    trimmed = pc.ascii_trim_whitespace(texts.fill_null(""))
+    split = pc.ascii_split_whitespace(trimmed)
+    sizes = np.where(pc.equal(trimmed, "").to_numpy(zero_copy_only=False), 0, pc.list_value_length(split).to_numpy())
+    words = split.flatten()
+    words = words.filter(pc.not_equal(words, "")).dictionary_encode()
+    return np.split(words.indices.to_numpy().astype(np.int64) + 1, np.cumsum(sizes)[:-1])[:len(texts)], words.dictionary.to_pylist()
 
 
 def _packed(texts: list[str]) -> np.ndarray:
@@ -160,20 +154,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["lang", "gram", "n"])
 
     for batch in parts(batches, PART_BYTES):
-        texts: dict[str, list[list[bytes]]] = defaultdict(list)
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            if words := (text or "").encode().split():
-                texts[lang or ""].append(words)
-        for lang, own in texts.items():
-            ids, grams = _WordIds(), counts[lang]
-            found, words = ids.of(own), [w.decode() for w in ids.new]
+        langs = batch["lang"].fill_null("")
+        for lang in langs.unique().to_pylist():
+            found, words = _words(batch["text"].filter(pc.equal(langs, lang)))
+            if not words:
+                continue
+            grams = counts[lang]
             _add(grams, *_inside(words, np.bincount(np.concatenate(found))[1:]))
             borders, _, times = _borders(np.hstack([START, _ends(words)]), found)
             for i in range(0, len(borders), MOST_BORDERS):
                 windows = _across(borders[i:i + MOST_BORDERS])
                 real = windows[:, -1] != ord(EMPTY)
                 _add(grams, windows[real], np.repeat(times[i:i + MOST_BORDERS], REACH)[real])
-            grams[EMPTY * (ORDER - 1) + " "] += len(own)  # so that the start of a text is a known history
+            grams[EMPTY * (ORDER - 1) + " "] += sum(len(x) > 0 for x in found)  # so that the start of a text is a known history
         if sum(map(len, counts.values())) > MOST_COUNTED:
             yield from counted()
     yield from counted()
@@ -238,14 +231,10 @@ class CharacterModel:
 
     def __init__(self, cells: np.ndarray, log_p: np.ndarray, backoff: np.ndarray):
         self.cells, self.log_p, self.backoff = cells, log_p, backoff
-        self._known: dict[str, tuple[_WordIds, np.ndarray, np.ndarray]] = {}
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_known": {}}
 
     def score(self, lang: str, texts: list[str]) -> np.ndarray:
         """Log probability of each text, the end of its last word included."""
-        return self.text_scores(lang, [t.encode().split() for t in texts])[1]
+        return self.text_scores(lang, pa.array(texts, pa.string()))[1]
 
     def _log_p(self, lang: str, windows: np.ndarray) -> np.ndarray:
         """Log probability of each row's last character after the others."""
@@ -263,7 +252,9 @@ class CharacterModel:
     def _find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.cells):
             return np.zeros(len(cells), bool), np.zeros(len(cells), int)
-        entry = np.minimum(np.searchsorted(self.cells, cells), len(self.cells) - 1)
+        order = np.argsort(cells)  # in order, neighbouring searches read the same part of the model
+        entry = np.empty(len(cells), np.int64)
+        entry[order] = np.minimum(np.searchsorted(self.cells, cells[order]), len(self.cells) - 1)
         return self.cells[entry] == cells, entry
 
     def _inner(self, lang: str, words: list[str]) -> np.ndarray:
@@ -275,19 +266,13 @@ class CharacterModel:
         windows = points[at[:, None] + np.arange(-REACH, 2)]
         return np.bincount(word[at], self._log_p(lang, windows), len(words))
 
-    def text_scores(self, lang: str, texts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
+    def text_scores(self, lang: str, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         """Numbers that stand for the words of each text, and each text's log probability."""
-        if sum(len(ids) for ids, *_ in self._known.values()) > MOST_WORDS:
-            self._known.clear()
-        ids, inner, ends = self._known.get(lang) or (_WordIds(), np.zeros(1), START)
-        found = ids.of(texts)
-        if ids.new:
-            new, ids.new = [w.decode() for w in ids.new], []
-            inner = np.concatenate([inner, *(self._inner(lang, new[i:i + 20_000]) for i in range(0, len(new), 20_000))])
-            ends = np.hstack([ends, _ends(new)])
-        self._known[lang] = ids, inner, ends
-        if not any(map(len, found)):
+        found, words = _words(texts)
+        if not words:
             return found, np.zeros(len(found))
+        inner = np.concatenate([[0.0], *(self._inner(lang, words[i:i + 20_000]) for i in range(0, len(words), 20_000))])
+        ends = np.hstack([START, _ends(words)])
         borders, which, _ = _borders(ends, found)
         across = np.zeros(len(borders))
         for i in range(0, len(borders), 30_000):
@@ -343,13 +328,14 @@ def with_statistics(docs: DataFrame, model: CharacterModel, name: str = "quality
         return pa.concat_arrays([measured(part["lang"], part["text"]) for part in parts([batch], PART_BYTES)])
 
     def measured(langs: pa.Array, texts: pa.Array) -> pa.Array:
-        langs, texts = [x or "" for x in langs.to_pylist()], [x or "" for x in texts.to_pylist()]
-        rows: list[tuple] = [()] * len(texts)
-        for lang in set(langs):
-            at = [i for i, x in enumerate(langs) if x == lang]
-            found, scores = shared.value.text_scores(lang, [texts[i].encode().split() for i in at])
+        langs, texts = langs.fill_null(""), texts.fill_null("")
+        strings, rows = texts.to_pylist(), [()] * len(texts)
+        for lang in langs.unique().to_pylist():
+            own = pc.equal(langs, lang)
+            at = np.flatnonzero(own.to_numpy(zero_copy_only=False)).tolist()
+            found, scores = shared.value.text_scores(lang, texts.filter(own))
             for i, words, log_p in zip(at, found, scores.tolist(), strict=True):
-                text = texts[i]
+                text = strings[i]
                 chars = len(text) - sum(map(text.count, SPACES))
                 lines = [x for x in text.split("\n") if x.strip(SPACES)]
                 rows[i] = (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
