@@ -81,11 +81,13 @@ def student_report(students: DataFrame, jobs: DataFrame, courses: DataFrame) ->
     """Every clean learner row with its job category and career path attributes.
 
     The ids come from the lookups, so an orphan key comes out null. Lookups are
-    made distinct first, so repeated lookup rows do not multiply learners.
+    reduced to one row per id first, so repeated lookup rows do not multiply learners,
+    and Spark leaves out the join with a lookup that a summary of the report does not use.
     """
-    j = jobs.dropDuplicates().select(F.col("job_id").alias("__job"), "job_category", "avg_salary")
-    c = courses.dropDuplicates().select(F.col("career_path_id").alias("__path"), "career_path_name",
-                                        "hours_to_complete")
+    j = jobs.groupBy(F.col("job_id").alias("__job")).agg(
+        F.min(F.struct("job_category", "avg_salary")).alias("job")).select("__job", "job.*")
+    c = courses.groupBy(F.col("career_path_id").alias("__path")).agg(
+        F.min(F.struct("career_path_name", "hours_to_complete")).alias("path")).select("__path", "path.*")
     joined = (students.join(j, students["job_id"] == j["__job"], "left")
               .join(c, students["current_career_path_id"] == c["__path"], "left"))
     return joined.select(
