@@ -346,6 +346,11 @@ def nearest_docks(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame
     return fleet.nearest_docks(dim_station(spark, tables_dir), k)
 
 
+def plan_dock_rebalancing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which bikes to move between which docks each night, so that every dock starts the next day as it started this one."""
+    return fleet.plan_dock_rebalancing(clean_trip_rows(spark, tables_dir), dim_station(spark, tables_dir))
+
+
 def bikes_docked_overnight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bikes standing at each dock each midnight, and since when."""
     return fleet.bikes_docked_overnight(clean_trip_rows(spark, tables_dir))

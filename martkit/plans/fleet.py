@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import calendar as cal
-from martkit.operators import spatial
+from martkit.operators import spatial, transport
 from martkit.plans import rentals
 
 
@@ -229,6 +229,25 @@ def nearest_docks(stations: DataFrame, k: int = 3) -> DataFrame:
     return spatial.nearest_places(stations, k).withColumnRenamed("id", "station_id")
 
 
+def plan_dock_rebalancing(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """``date, from_station_id, to_station_id, bikes, distance_m``: the shortest van work that undoes each date's trips.
+
+    A trip counts on the date on which it starts. Trips without a start time, or with a dock that has no valid position, are
+    left out. Trips are counted per date and pair of docks before they meet the docks, and a date's plan is made from one row a dock.
+    """
+    docks = stations.where("latitude between -90 and 90 and longitude between -180 and 180").select("id", "latitude", "longitude")
+    routes = trips.where("start_time is not null and start_station_id != end_station_id").groupBy(
+        F.to_date("start_time").alias("date"), "start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("n"))
+    for end in ("start_station_id", "end_station_id"):
+        routes = routes.join(docks.select(F.col("id").alias(end)), end, "left_semi")
+    moved = routes.select("date", F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("id"), (-F.col("n")).alias("n")),
+        F.struct(F.col("end_station_id").alias("id"), F.col("n").alias("n")))))
+    surpluses = moved.groupBy("date", "id").agg(F.sum("n").alias("surplus")).where("surplus != 0")
+    return transport.plan_moves(surpluses.join(docks, "id"), "date").toDF(
+        "date", "from_station_id", "to_station_id", "bikes", "distance_m")
+
+
 def bikes_docked_overnight(trips: DataFrame) -> DataFrame:
     """``date, station_id, bikes, standing_since``: where the fleet stands at 00:00 of each date on which a trip starts.
 
