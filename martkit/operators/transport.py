@@ -114,5 +114,7 @@ def plan_moves(surpluses: DataFrame, group: str) -> DataFrame:
                              "amount": amount, "distance_m": away[i, j]})
 
     kind = surpluses.schema[group].dataType.simpleString()
-    return surpluses.where("surplus != 0").groupBy(group).applyInPandas(
+    # Groups are small but take long to plan, so they keep to all partitions however few bytes each has.
+    tasks = int(surpluses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return surpluses.where("surplus != 0").repartition(tasks, group).groupBy(group).applyInPandas(
         plan, f"`{group}` {kind}, from_id long, to_id long, amount long, distance_m double")
