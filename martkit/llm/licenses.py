@@ -26,12 +26,17 @@ NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "ISC": ["ISC License"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+    "Unlicense": ["Unlicense"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
     "CC0-1.0": ["CC0 1.0"],
     **{f"CC-{kind}-4.0": [f"CC {kind} 4.0", f"Creative Commons {kind} 4.0", f"Creative Commons {title} 4.0 International License"]
        for kind, title in CREATIVE_COMMONS.items()},
@@ -71,14 +76,17 @@ GNU_HEADERS = [GNU_TERMS + end for end in (
     " as published by the Free Software Foundation, version {version}.",
     " version {version} as published by the Free Software Foundation.",
     ", version {version}, as published by the Free Software Foundation.")]
-GNU = {"GPL-2.0": ("General", 2), "GPL-3.0": ("General", 3), "LGPL-3.0": ("Lesser General", 3), "AGPL-3.0": ("Affero General", 3)}
-#: Sentences of file headers and full texts that no other licence has. The header of the MPL is cut after "v.".
+GNU = {"GPL-2.0": ("General", 2), "GPL-3.0": ("General", 3), "LGPL-2.1": ("Lesser General", 2.1),
+       "LGPL-3.0": ("Lesser General", 3), "AGPL-3.0": ("Affero General", 3)}
+#: Sentences of file headers and full texts that no other licence has. Headers of the MPL, and some of the EPL, are cut after "v.".
 OWN_SENTENCES = {
     "Apache-2.0": ["\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by "
                    "Sections 1 through 9 of this document."],
     "GPL-2.0": ["By contrast, the GNU General Public License is intended to guarantee your freedom to share and "
                 "change free software--to make sure the software is free for all its users."],
     "GPL-3.0": ["The GNU General Public License is a free, copyleft license for software and other kinds of works."],
+    "LGPL-2.1": ["This license, the Lesser General Public License, applies to some specially designated software packages--"
+                 "typically libraries--of the Free Software Foundation and other authors who decide to use it."],
     "LGPL-3.0": ["This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
                  "the GNU General Public License, supplemented by the additional permissions listed below."],
     "AGPL-3.0": ["The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
@@ -87,6 +95,18 @@ OWN_SENTENCES = {
                 "\"Secondary License\" means either the GNU General Public License, Version 2.0, the GNU Lesser General"
                 " Public License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later "
                 "versions of those licenses."],
+    "EPL-2.0": [*[text.format(scheme) for scheme in ("http", "https") for text in (
+                    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                    "which is available at {}://www.eclipse.org/legal/epl-2.0.",
+                    "2.0 which is available at {}://www.eclipse.org/legal/epl-2.0.")],
+                "THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE (\"AGREEMENT\")."],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions:"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "BSL-1.0": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+                "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+                "permit third-parties to whom the Software is furnished to do so, all subject to the following:"],
     "CC0-1.0": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
                 "rights to this software to the public domain worldwide.",
                 "Certain owners wish to permanently relinquish those rights to a Work for the purpose of contributing"
@@ -108,7 +128,7 @@ TEXT_RULES = [
 ]
 #: Every known sentence has one of these, so a text without them is not cut into sentences.
 MARKS = ["licen", "permi", "redistribution", "released under", "distributed under", "available under",
-         "relinquish", "neighboring"]
+         "relinquish", "neighboring", "unencumbered", "eclipse"]
 #: Sentences end at a full stop, question or exclamation mark or colon before white space, at a line without words (it may
 #: hold a comment sign), or, in texts of one sentence a line, at any line end. Both readings are looked up. "X is free
 #: software;" also ends one, as X may be any name.
