@@ -125,3 +125,8 @@ def json_encoder(path: str) -> WordwiseEncoder:
         return out
 
     return WordwiseEncoder(encode)
+
+
+def forget_words() -> None:
+    """Give up the words that this process remembers. Spark reuses its Python workers, so other work would find less memory."""
+    json_encoder.cache_clear()

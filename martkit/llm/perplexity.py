@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.batches import parts
+from martkit.llm.encoding import forget_words
 from martkit.session import new_work_dir
 
 ORDER = 5
@@ -144,6 +145,7 @@ def _add(grams: Counter, windows: np.ndarray, times: np.ndarray) -> None:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, each character with the ``ORDER - 1`` before it."""
+    forget_words()
     counts: dict[str, Counter] = defaultdict(Counter)
 
     def counted() -> Iterator[pa.RecordBatch]:
@@ -324,6 +326,7 @@ def with_statistics(docs: DataFrame, model: CharacterModel, name: str = "quality
 
     @F.arrow_udf(f"struct<{STATISTICS.replace(' long', ': long')}, log_perplexity: double>")
     def statistics(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        forget_words()
         batch = pa.RecordBatch.from_arrays([langs, texts], ["lang", "text"])
         return pa.concat_arrays([measured(part["lang"], part["text"]) for part in parts([batch], PART_BYTES)])
 
