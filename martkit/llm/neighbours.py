@@ -8,8 +8,9 @@ vector. Pairs that cannot reach the best few under these bounds are dropped; the
 others are scored again from the original vectors in double precision, and each query
 keeps its best on a heap as blocks go by. The result is exact.
 
-Queries times candidates is the size of the task by its nature. Rows of the join are
-whole blocks, so its plan stays small.
+Queries times candidates is the size of the task by its nature. Both sides are dealt to
+the cells of a grid, and a cell's blocks meet in one place, so that a task holds one cell at a time
+and no pair of blocks is ever stored or sent.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block of either side.
 BLOCK = 4096
-#: The join is a grid: blocks of queries are dealt to so many rows, blocks of candidates to so many columns.
+#: The join is a grid: blocks of queries are dealt to at least so many rows, blocks of candidates to at least so many columns.
 GRID_ROWS, GRID_COLUMNS = 4, 64
-#: Queries whose best are held by a task at once; beyond that they are handed on, and merged by Spark.
+#: Vectors of either side in a cell of the grid, about; beyond that the grid grows.
+CELL = 65_536
+#: Queries whose best are held on heaps at once; beyond that they are put by as columns, and merged by Spark.
 MOST_HELD = 200_000
 BLOCK_TYPES = "width int, size int, ids binary, vectors binary"
 
@@ -89,24 +92,28 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
 
 
-def _best_in_tiles(k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vectors(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(block["ids"], np.int64)
+    return ids, np.frombuffer(block["vectors"], np.float64).reshape(len(ids), -1)
+
+
+def _best_in_cell(k: int):
+    def search(wanted: pa.Table, offered: pa.Table) -> pa.Table:
         heaps: dict[int, list[tuple[float, int]]] = {}
+        found = []
 
-        def held() -> Iterator[pa.RecordBatch]:
-            rows = [(query, -found, score) for query, heap in heaps.items() for score, found in heap]
+        def put_by() -> None:
+            rows = [(query, -other, score) for query, heap in heaps.items() for score, other in heap]
+            found.append(pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+                                  ["query_id", "vec_id", "score"]))
             heaps.clear()
-            for i in range(0, len(rows), 100_000):
-                columns = zip(*rows[i:i + 100_000])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                q_ids, c_ids = (np.frombuffer(row[x], np.int64) for x in ("q_ids", "ids"))
-                queries, candidates = (np.frombuffer(row[x], np.float64).reshape(len(ids), -1)
-                                       for x, ids in (("q_vectors", q_ids), ("vectors", c_ids)))
-                (q, q_scale, q_off), (c, c_scale, c_off) = _rounded(queries), _rounded(candidates)
-                c = c.T.astype(np.float32)  # sums of products of 8-bit integers are exact in floats
+        asked = [(*_vectors(row), *_rounded(_vectors(row)[1])) for row in wanted.select(["ids", "vectors"]).to_pylist()]
+        for at_once in offered.select(["ids", "vectors"]).to_batches(max_chunksize=1) if asked else ():
+            c_ids, candidates = _vectors(at_once.to_pylist()[0])
+            c, c_scale, c_off = _rounded(candidates)
+            c = c.T.astype(np.float32)  # sums of products of 8-bit integers are exact in floats
+            for q_ids, queries, q, q_scale, q_off in asked:
                 for start in range(0, len(q_ids), 256):
                     part = slice(start, start + 256)
                     about = (q[part].astype(np.float32) @ c) * q_scale[part, None] * c_scale
@@ -120,16 +127,17 @@ def _best_in_tiles(k: int):
                     at, of = np.nonzero((about + slack >= floor[:, None]) & (about > -np.inf))
                     for i in range(0, len(at), 100_000):
                         a, b = at[i:i + 100_000] + start, of[i:i + 100_000]
-                        for query, score, found in zip(q_ids[a].tolist(), cosines(queries[a], candidates[b]).tolist(),
+                        for query, score, other in zip(q_ids[a].tolist(), cosines(queries[a], candidates[b]).tolist(),
                                                        c_ids[b].tolist()):
                             heap = heaps.setdefault(query, [])
                             if len(heap) < k:
-                                heapq.heappush(heap, (score, -found))
-                            elif (score, -found) > heap[0]:
-                                heapq.heapreplace(heap, (score, -found))
+                                heapq.heappush(heap, (score, -other))
+                            elif (score, -other) > heap[0]:
+                                heapq.heapreplace(heap, (score, -other))
                 if len(heaps) > MOST_HELD:
-                    yield from held()
-        yield from held()
+                    put_by()
+        put_by()
+        return pa.concat_tables(found)
     return search
 
 
@@ -140,15 +148,15 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     the query's id is passed over, ties go to the smaller id, and vectors of other lengths never match.
     Equal vectors compete by id alone, so of many copies in a block only the first few can be among the nearest.
     """
-    def dealt(blocks: DataFrame, own: str, slots: int, other: str, copies: int) -> DataFrame:
+    rows, columns = (max(least, -(-side.count() // CELL)) for side, least in ((queries, GRID_ROWS), (candidates, GRID_COLUMNS)))
+
+    def dealt(blocks: DataFrame, own: str, slots: int, other: str, copies: int):
         return blocks.withColumn(own, F.pmod(F.xxhash64("ids"), F.lit(slots))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long")))).groupBy("width", "row", "column")
 
-    wanted = dealt(queries.repartition("id").mapInArrow(_blocks(None), BLOCK_TYPES), "row", GRID_ROWS, "column", GRID_COLUMNS)
-    offered = dealt(candidates.mapInArrow(_blocks(k + 1), BLOCK_TYPES), "column", GRID_COLUMNS, "row", GRID_ROWS)
-    wanted = wanted.select("width", "row", "column", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    found = (offered.join(wanted, ["width", "row", "column"]).select("q_ids", "q_vectors", "ids", "vectors")
-             .mapInArrow(_best_in_tiles(k), "query_id long, vec_id long, score double"))
+    wanted = dealt(queries.repartition("id").mapInArrow(_blocks(None), BLOCK_TYPES), "row", rows, "column", columns)
+    offered = dealt(candidates.mapInArrow(_blocks(k + 1), BLOCK_TYPES), "column", columns, "row", rows)
+    found = wanted.cogroup(offered).applyInArrow(_best_in_cell(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
