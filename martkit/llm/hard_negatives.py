@@ -10,8 +10,6 @@ high and is lowered until each anchor's windows are full or nothing is left to f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,14 +19,15 @@ from martkit.session import new_work_dir
 
 #: Rows in a block of vectors and in a block of anchors.
 VECTORS, ANCHORS = 2048, 256
-#: Blocks of either side that one cell of the join's grid holds, once there are more blocks than tasks.
+#: Blocks of vectors that one cell of the join's grid holds, once there are more blocks than tasks.
 CELL = 16
 #: Dimensions accumulated at once.
 STEP = 8
 #: Thresholds, as shares of the highest score that the norms allow. The last one lets everything through.
-LEVELS = (0.95, 0.85, 0.75, 0.65, 0.55, 0.45, 0.35, 0.25, 0.15, 0.05, -np.inf)
-#: Anchors whose finds a task holds; beyond that it hands them on, and Spark merges them.
+LEVELS = (0.6, -np.inf)
+#: Anchors that one cell of the join's grid holds, about.
 MOST_HELD = 100_000
+FOUND = ["anchor_id", "window", "id", "score"]
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str, label_column: str, scale: int = 256) -> DataFrame:
@@ -76,17 +75,25 @@ def search(finds: Finds, anchors: tuple[np.ndarray, ...], block: tuple[np.ndarra
     wanting, above = np.ones(len(a), bool), np.full(len(a), np.inf)
 
     def accumulate(to: np.ndarray) -> None:
-        for step in range(whole):
-            if len(rows := np.flatnonzero((depth <= step) & (to > step))):
-                part = slice(cuts[step], cuts[step + 1])
+        spans = np.where(to > depth, depth * (whole + 1) + to, -1)
+        for span in np.unique(spans[spans >= 0]).tolist():
+            rows, part = np.flatnonzero(spans == span), slice(cuts[span // (whole + 1)], cuts[span % (whole + 1)])
+            if len(rows) == len(sums):
+                sums[:] += v[:, part] @ a[:, part].T
+            else:
                 sums[rows] += v[rows, part] @ a[:, part].T
         np.maximum(depth, to, out=depth)
 
-    for level in LEVELS:
+    # Once an anchor block has finds, their scores say how low the threshold must go, in one step.
+    levels = LEVELS
+    if len(finds.ids) and longest:
+        norms = longest * a_left[0]
+        levels = [np.divide(finds.least.min(1), norms, out=np.ones(len(a)), where=norms > 0).min() * (1 - 1e-9), -np.inf]
+    for level in levels:
         threshold = level * longest * a_left[0] if level > 0 else np.full(len(a), -np.inf)
         accumulate((v_left[:-1] >= level * longest).sum(0))
         target = np.maximum(threshold, finds.least.min(1))
-        reach = sums + v_left[depth, np.arange(len(v))][:, None] * a_left[:, :].T[:, depth].T
+        reach = sums + v_left[depth, np.arange(len(v))][:, None] * a_left[depth]
         hopeful = ((reach >= target) & allowed & wanting).any(1)
         accumulate(np.where(hopeful, whole, 0))
         row, anchor = np.nonzero((sums >= target) & (sums < above) & (sums <= finds.high.max(1)) & allowed & wanting & hopeful[:, None])
@@ -103,28 +110,18 @@ def _arrays(rows: pa.StructScalar) -> tuple[np.ndarray, ...]:
     return ids, rows.field("label").to_numpy(), rows.field("vector").flatten().to_numpy().reshape(len(ids), -1)
 
 
-def _search_cells(k: int, same_label: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, int], tuple[tuple[np.ndarray, ...], Finds]] = {}
-
-        def handed_on() -> Iterator[pa.RecordBatch]:
-            for (ids, _, _), finds in held.values():
-                anchor, window = np.divmod(finds.window, finds.low.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[anchor], window, finds.ids, finds.scores.astype(np.int64))],
-                                                 ["anchor_id", "window", "id", "score"])
-            held.clear()
-
-        for batch in batches:
-            for width, number, anchors, block in zip(*(batch[c] for c in ("width", "number", "anchors", "block")), strict=True):
-                key = width.as_py(), number.as_py()
-                if key not in held:
-                    low, high = (anchors.values.field(c).flatten().to_numpy().reshape(len(anchors), -1) for c in ("low", "high"))
-                    held[key] = _arrays(anchors), Finds(low.copy(), high, k)
-                own, finds = held[key]
-                search(finds, own, _arrays(block), same_label)
-                if len(held) * ANCHORS > MOST_HELD:
-                    yield from handed_on()
-        yield from handed_on()
+def _search_cell(k: int, same_label: bool):
+    def run(anchors: pa.Table, vectors: pa.Table) -> pa.Table:
+        found = [pa.table([pa.array([], pa.int64())] * 4, FOUND)]
+        blocks = [_arrays(block) for block in vectors["block"]] if len(anchors) else []
+        for rows in anchors["anchors"] if blocks else ():
+            low, high = (rows.values.field(c).flatten().to_numpy().reshape(len(rows), -1) for c in ("low", "high"))
+            own, finds = _arrays(rows), Finds(low.copy(), high, k)
+            for block in blocks:
+                search(finds, own, block, same_label)
+            anchor, window = np.divmod(finds.window, low.shape[1])
+            found.append(pa.table([own[0][anchor], window, finds.ids, finds.scores.astype(np.int64)], FOUND))
+        return pa.concat_tables(found)
     return run
 
 
@@ -143,15 +140,17 @@ def best_in_windows(anchors: DataFrame, vectors: DataFrame, k: int, same_label:
     """
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (a, a_blocks), (v, v_blocks) = _blocks(anchors, ANCHORS, "anchors", "low", "high"), _blocks(vectors, VECTORS, "block")
-    rows, columns = -(-a_blocks // CELL), max(-(-v_blocks // CELL), min(v_blocks, tasks))
+    rows, columns = -(-a_blocks * ANCHORS // MOST_HELD), max(-(-v_blocks // CELL), min(-(-v_blocks // 4), tasks))
 
     def every(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    a = a.select("width", "number", "anchors", F.pmod("number", F.lit(rows)).cast("int").alias("row"), every(columns).alias("column"))
+    # Cells are brought together, not joined: a row for each pair of blocks would repeat both blocks.
+    a = a.select("width", "anchors", F.pmod("number", F.lit(rows)).cast("int").alias("row"), every(columns).alias("column"))
     v = v.select("width", "block", F.pmod("number", F.lit(columns)).cast("int").alias("column"), every(rows).alias("row"))
-    found = a.join(v, ["width", "row", "column"]).select("width", "number", "anchors", "block").mapInArrow(
-        _search_cells(k, same_label), "anchor_id long, window long, id long, score long")
+    cell = ["width", "row", "column"]
+    found = a.groupBy(*cell).cogroup(v.groupBy(*cell)).applyInArrow(
+        _search_cell(k, same_label), "anchor_id long, window long, id long, score long")
     best = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 

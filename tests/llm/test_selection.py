@@ -87,6 +87,14 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, held):
     assert hard_negatives.mine(usable.where("false"), usable.where("false")).count() == 0
 
 
+def test_no_row_holds_a_pair_of_blocks(spark, capsys):
+    table = hard_negatives.usable(spark.createDataFrame([(i, i % 2, [1.0, float(i)]) for i in range(9)], "k long, n int, v array<double>"), "k", "v", "n")
+    windows = table.selectExpr("*", "array(double('-Infinity')) low", "array(double('Infinity')) high")
+    best = hard_negatives.best_in_windows(windows, table, 2, True)
+    best.explain()
+    assert "Join" not in capsys.readouterr().out and best.count() == 18
+
+
 def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
