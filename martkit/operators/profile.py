@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.operators import ordered
+from martkit.operators import dedupe, ordered
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -56,7 +56,7 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows (nulls equal) and the difference, per table."""
     frames = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        groups = df.groupBy(*dedupe.row_key(df, df.columns)).agg(F.count(F.lit(1)).alias("n"))
         frames.append(groups.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
             F.count(F.lit(1)).alias("distinct_rows"),

@@ -81,3 +81,16 @@ def test_delivery_changes_and_peak_rides(spark, data_root):
         tables = str(data_root / folder)
         assert_same_rows(jobs.restate_monthly_trips(spark, tables), tables, fleet.RESTATE_MONTHLY_TRIPS_SQL)
         assert_same_rows(jobs.peak_rides_under_way(spark, tables), tables, fleet.PEAK_RIDES_UNDER_WAY_SQL)
+
+
+def test_row_keys_tell_nulls_apart_by_column(spark):
+    rows = [("a", None, [None, 1]), (None, "a", [None, 1]), ("a", None, [1, None]), ("a", None, [1, None])]
+    df = spark.createDataFrame(rows, "x string, y string, z array<int>")
+    found = profile.duplicate_counts({"t": df}).collect()
+    assert [tuple(r) for r in found] == [("t", 4, 3, 1)]
+
+
+def test_repeated_rows_are_grouped_without_their_texts(spark, capsys):
+    profile.duplicate_counts({"t": spark.createDataFrame([("a", 1)], "words string, n long")}).explain()
+    keys = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=[" in line]
+    assert keys and not any("words" in line.split("functions=")[0] for line in keys)
