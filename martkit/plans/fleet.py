@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import calendar as cal
-from martkit.operators import spatial, transport
+from martkit.operators import dedupe, spatial, transport
 from martkit.plans import rentals
 
 
@@ -112,11 +112,10 @@ def bike_rebalancing_moves(clean: DataFrame) -> DataFrame:
     predecessor from the last trip of the bike's previous active day, found on
     a per-(bike, day) table, so each window holds one bike-day.
     """
-    trips = (clean.dropDuplicates()
-             .where(F.col("start_time").isNotNull() & F.col("stop_time").isNotNull())
-             .select("bike_id", "start_time", "stop_time", "start_station_id", "end_station_id")
-             .withColumn("day", F.to_date("start_time")))
     order = ["start_time", "stop_time", "start_station_id", "end_station_id"]
+    timed = clean.where(F.col("start_time").isNotNull() & F.col("stop_time").isNotNull())
+    others = dedupe.row_key(timed, [c for c in clean.columns if c not in ("bike_id", *order)])
+    trips = timed.select("bike_id", *order, *others).distinct().select("bike_id", *order, F.to_date("start_time").alias("day"))
     within = Window.partitionBy("bike_id", "day").orderBy(*order)
     prev_in_day = F.lag(F.struct(F.col("end_station_id").alias("end"),
                                  F.col("stop_time").alias("stop"))).over(within)
