@@ -197,3 +197,15 @@ def test_deliveries_loaded_one_by_one_give_the_same_changes(spark, sf_dir, scrat
         fleet.store_deliveries(fleet.monthly_trips(trips.where(F.col("source_file").isin(part))), f"{scratch}/deliveries")
     got = fleet.monthly_restatements(spark.read.parquet(f"{scratch}/deliveries"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, jobs.restate_monthly_trips(spark, sf_dir).collect()))
+
+
+def test_only_files_with_broken_lines_are_read_whole(spark, tmp_path):
+    # Made-up deliveries; some are malformed on purpose.
+    texts = {"plain": 'a,b\n1,"x ""y"", z"\n2,\n', "windows": 'a,b\r\n1,"x"\r\n2,y\r\n', "broken": 'a,b\n1,"x\ny"\n',
+             "stray": 'a,b\n5" pipe,"x\ny"\n', "return": 'a,b\n1,"x\ry"\n'}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text, newline="")
+    paths = csv.list_files(spark, str(tmp_path / "*.csv"))
+    assert {p.rsplit("/", 1)[1] for p in csv.unsplittable(spark, paths)} == {"broken.csv", "stray.csv", "return.csv"}
+    rows = sorted((tuple(r) for r in csv.scan_text(spark, paths, multi_line=True).collect() if r.a != '5" pipe'), key=str)
+    assert [r[0] for r in rows] == ["1", "1", "1", "1", "2", "2"] and ("1", 'x "y", z') in rows and ("1", "x\ny") in rows
