@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit import jobs
 from martkit.plans import estimates, incremental, mart, models, network, rentals, reports
+from martkit.sources import csv, specs
 from martkit.streaming import trips as trip_streams
 from tests.oracle import assert_same_rows, rows_of_spark
 
@@ -253,6 +255,14 @@ def test_mart_from_csv_deliveries_by_header(spark, small_dir, scratch):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_csv_trips_are_cleaned_by_compiled_code(spark, scratch, capsys):
+    """Java only interprets methods of more than 8000 bytes, several times slower than it runs compiled ones."""
+    spark.createDataFrame([], specs.TRIP_RAW).coalesce(1).write.option("header", True).csv(f"{scratch}/trips")
+    rentals.clean_trips(csv.scan_csv_glob(spark, f"{scratch}/trips/part-*.csv", specs.TRIP_RAW)).explain("codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_incremental_load_recovers_from_unlogged_write(spark, sf_dir, scratch):
     raw = jobs.raw(spark, sf_dir, "trip_raw")
     files = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
