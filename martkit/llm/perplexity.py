@@ -18,7 +18,7 @@ typical deviations.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +42,7 @@ LEAST_DEVIATION = 0.02
 #: Grams counted in one task before they are handed to Spark.
 MOST_COUNTED = 500_000
 #: Word borders whose n-grams are counted at once.
-MOST_BORDERS = 200_000
+MOST_BORDERS = 50_000
 #: Bytes of text worked on at once: texts that share their words' and borders' scores.
 PART_BYTES = 6 << 20
 SPACES = " \t\n\v\f\r"
@@ -127,50 +127,64 @@ def _across(points: np.ndarray) -> np.ndarray:
 
 def _inside(words: list[str], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams that lie in a word and the spaces beside it, and how often each word occurs."""
-    points = _points(f" {' '.join(words)} ", 1)[:, 0]
+    points = _points(f" {' '.join(words)} ", 1)[:, 0].astype(np.uint32)
     if len(points) < ORDER:
-        return np.zeros((0, ORDER), np.uint64), np.zeros(0, np.int64)
+        return np.zeros((0, ORDER), np.uint32), np.zeros(0, np.int64)
     windows, space = np.lib.stride_tricks.sliding_window_view(points, ORDER), points == ord(" ")
     at = np.flatnonzero(~np.lib.stride_tricks.sliding_window_view(space, ORDER)[:, 1:-1].any(1))
     return windows[at], times[np.cumsum(space)[at + 1] - 1]
 
 
-def _add(grams: Counter, windows: np.ndarray, times: np.ndarray) -> None:
-    """Count the n-gram in each row so many times; equal rows are added up first."""
-    _, first, which = np.unique(sum(windows[:, k] * PLACES[k] for k in range(ORDER)), return_index=True, return_inverse=True)
-    joined = windows[first].astype("<u4").tobytes().decode("utf-32-le")
-    for at, n in enumerate(np.bincount(which, times).astype(np.int64).tolist()):
-        grams[joined[at * ORDER:(at + 1) * ORDER]] += n
+def _summed(windows: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram among the rows once, and how often it occurs: 28 bytes an n-gram, a tenth of what a dictionary takes."""
+    hashes = sum(windows[:, k].astype(np.uint64) * PLACES[k] for k in range(ORDER))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.concatenate([np.ones(len(hashes[:1]), bool), hashes[1:] != hashes[:-1]]))
+    return windows[order[starts]].astype(np.uint32), np.add.reduceat(times[order], starts)
+
+
+def _strings(points: np.ndarray) -> pa.Array:
+    """The text of each row of characters."""
+    sizes = 1 + sum((points >= least).sum(1) for least in (0x80, 0x800, 0x10000))
+    ends = np.concatenate([[0], np.cumsum(sizes + points.shape[1] - 1)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(points), pa.py_buffer(ends), pa.py_buffer(points.astype("<u4").tobytes().decode("utf-32-le").encode()))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, each character with the ``ORDER - 1`` before it."""
     forget_words()
-    counts: dict[str, Counter] = defaultdict(Counter)
+    counts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+
+    def pending() -> int:
+        return sum(len(grams) for own in counts.values() for grams, _ in own)
 
     def counted() -> Iterator[pa.RecordBatch]:
         while counts:
             lang, own = counts.popitem()
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, len(own)), pa.array(own, pa.string(), size=len(own)), pa.array(own.values(), pa.int64(), size=len(own))],
-                names=["lang", "gram", "n"])
+            grams, times = _summed(*map(np.concatenate, zip(*own)))
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(grams)), _strings(grams), pa.array(times)], names=["lang", "gram", "n"])
 
-    for batch in parts(batches, PART_BYTES):
+    for batch in parts(batches):
         langs = batch["lang"].fill_null("")
         for lang in langs.unique().to_pylist():
             found, words = _words(batch["text"].filter(pc.equal(langs, lang)))
             if not words:
                 continue
-            grams = counts[lang]
-            _add(grams, *_inside(words, np.bincount(np.concatenate(found))[1:]))
+            # The start of a text is a known history.
+            start = np.array([[ord(EMPTY)] * (ORDER - 1) + [ord(" ")]], np.uint32), np.array([sum(len(x) > 0 for x in found)])
+            own = counts[lang]
+            own += [start, _summed(*_inside(words, np.bincount(np.concatenate(found))[1:]))]
             borders, _, times = _borders(np.hstack([START, _ends(words)]), found)
             for i in range(0, len(borders), MOST_BORDERS):
                 windows = _across(borders[i:i + MOST_BORDERS])
                 real = windows[:, -1] != ord(EMPTY)
-                _add(grams, windows[real], np.repeat(times[i:i + MOST_BORDERS], REACH)[real])
-            grams[EMPTY * (ORDER - 1) + " "] += sum(len(x) > 0 for x in found)  # so that the start of a text is a known history
-        if sum(map(len, counts.values())) > MOST_COUNTED:
-            yield from counted()
+                own.append(_summed(windows[real], np.repeat(times[i:i + MOST_BORDERS], REACH)[real]))
+        if pending() > MOST_COUNTED * 3 // 2:
+            for own in counts.values():
+                own[:] = [_summed(*map(np.concatenate, zip(*own)))]
+            if pending() > MOST_COUNTED:
+                yield from counted()
     yield from counted()
 
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.llm.batches import parts
+
 #: Hash buckets for n-grams, and the lengths of n-grams, word marks included.
 BUCKETS = 1 << 17
 SIZES = range(3, 7)
@@ -125,7 +127,7 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed
 
 
 def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         rows = [text_features(t) for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[0].tobytes() for r in rows], pa.binary()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
@@ -139,9 +141,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Toxicity:
     broadcast and only its n-gram weights collected, so both are bounded.
     """
     labels = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    parts = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    kinds = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
              for kind, most in SAMPLE.items()]
-    sample = docs.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id")
+    sample = docs.select("doc_id", "text").join(F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id")
     rows = sample.select("text", "toxic").mapInArrow(_feature_batches, "buckets binary, weights binary, toxic int").toArrow()
     features = [(np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(w.as_buffer(), np.float32))
                 for b, w in zip(rows["buckets"], rows["weights"])]
@@ -154,6 +156,7 @@ def with_toxicity(docs: DataFrame, model: Toxicity, name: str = "toxicity") -> D
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(texts.to_pylist()))
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([shared.value.scores(part["text"].to_pylist()) for part in parts([batch])]))
 
     return docs.withColumn(name, score("text"))
