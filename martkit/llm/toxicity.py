@@ -126,28 +126,33 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed
     return Toxicity(vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
 
 
-def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row, the model trained on all texts of ``batches``."""
+    features, toxic = [], []
     for batch in parts(batches):
-        rows = [text_features(t) for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[0].tobytes() for r in rows], pa.binary()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
-             batch["toxic"]], ["buckets", "weights", "toxic"])
+        features += map(text_features, batch["text"].to_pylist())
+        toxic += batch["toxic"].to_pylist()
+    model = train(features, np.array(toxic))
+    yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Toxicity:
     """Train on a sample of ``labels`` (``doc_id``, ``toxic``), at most ``SAMPLE`` texts of each kind.
 
     Rows without an id or a label are left out. Only the sample's ids are
-    broadcast and only its n-gram weights collected, so both are bounded.
+    broadcast. One task trains on its texts, in the order of ``docs``, and only
+    the trained weights are collected: the texts' n-grams take many times the
+    memory of the texts, and the driver would keep it for the jobs that follow.
     """
     labels = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     kinds = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
              for kind, most in SAMPLE.items()]
     sample = docs.select("doc_id", "text").join(F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id")
-    rows = sample.select("text", "toxic").mapInArrow(_feature_batches, "buckets binary, weights binary, toxic int").toArrow()
-    features = [(np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(w.as_buffer(), np.float32))
-                for b, w in zip(rows["buckets"], rows["weights"])]
-    return train(features, rows["toxic"].to_numpy())
+    ordered = sample.select("text", "toxic", F.monotonically_increasing_id().alias("place")).repartition(1).sortWithinPartitions("place")
+    trained = ordered.select("text", "toxic").mapInArrow(_train_on, "weights binary, bias double").collect()
+    if not trained:  # no partition, so no task
+        return train([], np.zeros(0))
+    return Toxicity(np.frombuffer(trained[0].weights, np.float32), trained[0].bias)
 
 
 def with_toxicity(docs: DataFrame, model: Toxicity, name: str = "toxicity") -> DataFrame:
